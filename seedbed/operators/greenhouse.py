@@ -199,3 +199,19 @@ FROM (SELECT location_id, stage, count(*) AS postings, max(created_at) AS last_a
       FROM n GROUP BY ALL) s
 JOIN r ON r.location_id = s.location_id AND r.stage = s.stage AND r.rn = s.last_rn
 """
+
+STAGE_MATRIX_SQL = f"""
+WITH sb AS ({STAGE_BALANCES_SQL}),
+l AS (SELECT location_id, sum(quantity) AS losses FROM greenhouse_stage_log
+      WHERE action_type = 'defect' OR to_stage = 'defect' GROUP BY location_id)
+SELECT s.id, s.name,
+       coalesce(sum(sb.quantity) FILTER (WHERE sb.stage = 'cassette'), 0)::BIGINT AS cassette,
+       coalesce(sum(sb.quantity) FILTER (WHERE sb.stage = 'grafting'), 0)::BIGINT AS grafting,
+       coalesce(sum(sb.quantity) FILTER (WHERE sb.stage = 'grafted'), 0)::BIGINT AS grafted,
+       coalesce(sum(sb.quantity) FILTER (WHERE sb.stage = 'ready'), 0)::BIGINT AS ready,
+       coalesce(sum(sb.quantity), 0)::BIGINT AS total,
+       coalesce(any_value(l.losses), 0)::BIGINT AS losses
+FROM sites s LEFT JOIN sb ON sb.location_id = s.id LEFT JOIN l ON l.location_id = s.id
+WHERE lower(rtrim(s.status)) = 'active' AND lower(rtrim(s.type)) = 'greenhouse'
+GROUP BY s.id, s.name
+"""

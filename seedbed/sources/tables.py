@@ -103,3 +103,9 @@ def load_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> Tables:
 
 def table_names() -> tuple[str, ...]:
     return TABLES
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists on its file system (local, HDFS or object store)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))

@@ -128,3 +128,7 @@ def test_reconcile_examples_and_idempotence(spark):
 def test_stage_matrix_totals(spark, sf001):
     out = jobs.stage_matrix(spark, sf001).collect()
     assert out and all(r.total == r.cassette + r.grafting + r.grafted + r.ready for r in out)
+
+
+def test_stage_matrix_matches_sql(spark, sf001, duck001):
+    assert_same(jobs.stage_matrix(spark, sf001), duck001, gh.STAGE_MATRIX_SQL)
