@@ -109,3 +109,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists on its file system (local, HDFS or object store)."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can read: folders as they are; a single file as a glob matching only it."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
