@@ -35,3 +35,15 @@ def small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
 def lookup(df: DataFrame, key: str, value: str, key_alias: str, value_alias: str) -> DataFrame:
     """Two-column projection of a dimension for a left join: (key -> value)."""
     return small(df.select(F.col(key).alias(key_alias), F.col(value).alias(value_alias)))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that has fewer input splits than the cluster has cores.
+
+    A large table stored as a few big row groups yields only a few scan
+    tasks; CPU-heavy parsing after such a scan would run on a few cores. On a
+    table with many splits (the normal case at scale) this is a no-op, so it
+    never adds a shuffle there.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seedbed.functions.joins import small
+from seedbed.functions.joins import small, spread
 from seedbed.functions.text import fold_eq, leading_number_text
 
 TEMP_MIN, TEMP_MAX = -50, 100
@@ -57,9 +57,16 @@ def active_keys(devices: DataFrame) -> DataFrame:
 def accepted_readings(feed: DataFrame, devices: DataFrame) -> DataFrame:
     """Accepted readings, one per feed_id: reading_id, device_id, location_id, temperature,
     humidity (both decimal(5,2)), recorded_at."""
-    ok = (parsed(feed).where(F.col("temperature").isNotNull())
-          .join(active_keys(devices), "api_key"))
-    return (ok.dropDuplicates(["feed_id"])
+    return _accepted(parsed(spread(feed)).join(active_keys(devices), "api_key").dropDuplicates(["feed_id"]))
+
+
+def _accepted(rows: DataFrame) -> DataFrame:
+    """Rows whose temperature is in range, in the reading layout.
+
+    Filtering after the de-duplication keeps the filter from being pushed
+    into the scan projection, so the text of each reading is parsed once.
+    """
+    return (rows.where(F.col("temperature").isNotNull())
             .select(F.col("feed_id").alias("reading_id"), "device_id", "location_id", "temperature",
                     "humidity", F.col("received_at").alias("recorded_at")))
 
@@ -139,20 +146,34 @@ def _mean(c: str, scale: int = 1) -> Column:
     return F.round(F.when(n > 0, total / n), scale).cast(ROLLUP)
 
 
+# Epoch seconds fit in 33 bits; a temperature rank in hundredths fits in 15 bits above them.
+_SECONDS = 1 << 33
+
+
+def _packed(t: Column) -> Column:
+    """(temperature rank, second of the reading) as one bigint, so `min` finds the earliest
+    reading at an extreme with a hash aggregate (no sort)."""
+    rank = (t * 100).cast("bigint") + F.lit(20_000)
+    return rank * F.lit(_SECONDS) + F.unix_seconds(F.col("recorded_at").cast("timestamp"))
+
+
+def _unpacked_hhmm(c: str) -> Column:
+    seconds = F.pmod(F.col(c), F.lit(_SECONDS))
+    return F.date_format(F.timestamp_seconds(seconds).cast("timestamp_ntz"), "HH:mm")
+
+
 def sensor_daily_summary(readings: DataFrame) -> DataFrame:
     """Per site and day: max, min, mean temperature, mean humidity, count, and when the extremes first occurred."""
     t = F.col("temperature")
     return (readings.groupBy("location_id", F.to_date("recorded_at").alias("day"))
             .agg(F.max(t).alias("_max"), F.min(t).alias("_min"), _mean("temperature").alias("avg_temp"),
                  _mean("humidity").alias("avg_humidity"), F.count(F.lit(1)).alias("readings"),
-                 F.min_by("recorded_at", F.struct(-t, F.col("recorded_at"))).alias("_max_at"),
-                 F.min_by("recorded_at", F.struct(t, F.col("recorded_at"))).alias("_min_at"))
+                 F.min(_packed(-t)).alias("_max_at"), F.min(_packed(t)).alias("_min_at"))
             .select("location_id", "day",
                     F.round("_max", 1).cast(ROLLUP).alias("max_temp"),
                     F.round("_min", 1).cast(ROLLUP).alias("min_temp"),
                     "avg_temp", "avg_humidity", "readings",
-                    F.date_format("_max_at", "HH:mm").alias("max_time"),
-                    F.date_format("_min_at", "HH:mm").alias("min_time")))
+                    _unpacked_hhmm("_max_at").alias("max_time"), _unpacked_hhmm("_min_at").alias("min_time")))
 
 
 SENSOR_DAILY_SUMMARY_SQL = INGEST_SQL_CTE + """
@@ -189,14 +210,26 @@ FROM r GROUP BY 1, 2
 
 
 def latest_per_site(readings: DataFrame) -> DataFrame:
-    """Each site's latest accepted reading (greatest time, then greatest id)."""
-    last = F.max_by(F.struct("device_id", "temperature", "humidity", "recorded_at"),
-                    F.struct("recorded_at", "reading_id"))
-    return (readings.groupBy("location_id").agg(last.alias("r"))
+    """Each site's latest accepted reading (greatest time, then greatest id).
+
+    First the latest time per site (hash aggregate, one row per site), then
+    only the readings at that time (a broadcast semi join) pick the greatest
+    id, so the feed is never sorted.
+    """
+    last_time = readings.groupBy("location_id").agg(F.max("recorded_at").alias("recorded_at"))
+    at_last = readings.join(F.broadcast(last_time), ["location_id", "recorded_at"], "left_semi")
+    last = F.max_by(F.struct("device_id", "temperature", "humidity", "recorded_at"), "reading_id")
+    return (at_last.groupBy("location_id").agg(last.alias("r"))
             .select("location_id", "r.device_id", "r.temperature", "r.humidity",
                     F.col("r.recorded_at").alias("last_at")))
 
 
+def accepted_copies(feed: DataFrame, devices: DataFrame) -> DataFrame:
+    """Accepted readings without removing redelivered copies (for latest/extreme values, where a
+    copy changes nothing)."""
+    return _accepted(parsed(spread(feed)).join(active_keys(devices), "api_key"))
+
+
 def sensor_live_status(sites: DataFrame, devices: DataFrame, readings: DataFrame,
                        as_of: dt.datetime = AS_OF) -> DataFrame:
     """Each active site with its active devices, the site's latest reading and its age in minutes at `as_of`."""

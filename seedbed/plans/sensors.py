@@ -50,8 +50,8 @@ def sensor_ten_minute_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_live_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, readings = _readings(spark, data_dir)
-    return ops.sensor_live_status(t.sites, t.sensor_devices, readings)
+    t = load_tables(spark, data_dir)
+    return ops.sensor_live_status(t.sites, t.sensor_devices, ops.accepted_copies(t.sensor_feed, t.sensor_devices))
 
 
 def sensor_trend(spark: SparkSession, data_dir: str) -> DataFrame:
