@@ -29,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seedbed.session import materialize
+
 
 def hour_chunk(ts: str) -> Column:
     """Default chunk: the hour of the posting time (monotone in the order)."""
@@ -43,6 +45,10 @@ def _chunked(postings: DataFrame, keys: Sequence[str], order: Sequence[str], del
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_s", F.sum(delta).over(upto))
     rows = rows.withColumn("_m", F.min("_s").over(upto)).withColumn("_m_prev", F.min("_s").over(before))
+    return _summaries(rows, keys, delta)
+
+
+def _summaries(rows: DataFrame, keys: Sequence[str], delta: str) -> tuple[DataFrame, DataFrame]:
     chunks = rows.groupBy(*keys, "_chunk").agg(F.sum(delta).alias("_chunk_total"), F.min("_s").alias("_lo"))
     wk = Window.partitionBy(*keys).orderBy("_chunk")
     earlier = wk.rowsBetween(Window.unboundedPreceding, -1)
@@ -64,8 +70,14 @@ def floored_totals(postings: DataFrame, keys: Sequence[str], order: Sequence[str
 
 def floored_rows(postings: DataFrame, keys: Sequence[str], order: Sequence[str], delta: str,
                  chunk: Column) -> DataFrame:
-    """Every posting with `balance` after it and `loss`, the part of a debit the floor absorbed."""
-    rows, chunks = _chunked(postings, keys, order, delta, chunk)
+    """Every posting with `balance` after it and `loss`, the part of a debit the floor absorbed.
+
+    The chunk-local pass feeds both the chunk summaries and the per-row
+    result, so it is written once (see `materialize`) rather than computed
+    for each.
+    """
+    rows, _ = _chunked(postings, keys, order, delta, chunk)
+    rows, chunks = _summaries(materialize(rows, "floored-rows"), keys, delta)
     joined = rows.join(chunks.select(*keys, "_chunk", "_before", "_pmin"), [*keys, "_chunk"])
     through = F.least(F.col("_pmin"), F.col("_before") + F.col("_m"))
     through_prev = F.least(F.col("_pmin"), F.col("_before") + F.col("_m_prev"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedbed.operators import greenhouse as gh
+from seedbed.session import materialize
 from seedbed.sources.tables import load_tables
 
 
@@ -21,7 +22,7 @@ def bucket_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     journal = load_tables(spark, data_dir).greenhouse_stage_log
-    return gh.reconcile_stock(gh.stage_balances(journal), gh.bucket_stock(journal))
+    return gh.reconcile_stock(gh.stage_balances(journal), materialize(gh.bucket_stock(journal), "bucket-stock"))
 
 
 class ReconcileWarning(RuntimeError):
@@ -36,7 +37,7 @@ def run_reconcile(spark: SparkSession, data_dir: str, out_dir: str, fail_on_warn
     `ReconcileWarning` after writing when any warning is positive.
     """
     journal = load_tables(spark, data_dir).greenhouse_stage_log
-    buckets = gh.bucket_stock(journal)
+    buckets = materialize(gh.bucket_stock(journal), "bucket-stock")
     report_path = os.path.join(out_dir, "reconcile_report")
     gh.reconcile_stock(gh.stage_balances(journal), buckets).write.mode("overwrite").parquet(report_path)
     report = spark.read.parquet(report_path)

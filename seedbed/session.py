@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall-clock, ANSI arithmetic, adaptive
 # execution with skew-join splitting and partition coalescing.
@@ -28,7 +29,7 @@ def build_session(master: str = "local[*]", app: str = "seedbed", shuffle_partit
     come from `JOB_CONF` via `apply_job_conf`.
     """
     builder = (SparkSession.builder.master(master).appName(app)
-               .config("spark.ui.enabled", "false")
+               .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**JOB_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
@@ -70,5 +71,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the checkpoint folder for one job's outputs."""
     base = checkpoint_dir(spark)
-    suffix = next(tempfile._get_candidate_names())
-    return os.path.join(base, f"{name}-{suffix}")
+    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once as Parquet under the checkpoint folder and read it back.
+
+    For an intermediate result consumed by several branches of one plan: it
+    is computed once instead of once per branch, its lineage is cut, and it
+    survives the loss of the executors that computed it. The folder is a
+    fresh sub-folder of the shared checkpoint folder.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
