@@ -52,7 +52,11 @@ def postings(journal: DataFrame) -> DataFrame:
 
 def stage_balances(journal: DataFrame, chunk=None) -> DataFrame:
     """Final stage stock per (site, stage) with its posting count and last posting time."""
-    p = postings(journal)
+    return stage_replay(postings(journal), chunk)
+
+
+def stage_replay(p: DataFrame, chunk=None) -> DataFrame:
+    """Final stage stock per (site, stage) from postings."""
     chunk = hour_chunk("created_at") if chunk is None else chunk
     balance = floored_totals(p, ["location_id", "stage"], ORDER, "delta", chunk)
     stats = p.groupBy("location_id", "stage").agg(F.count(F.lit(1)).alias("postings"),
@@ -73,8 +77,12 @@ def bucket_balances(journal: DataFrame, chunk=None) -> DataFrame:
     at the same point of the order, and the unknown bucket is replayed with
     those debits and its own postings.
     """
+    return bucket_replay(postings(journal), chunk)
+
+
+def bucket_replay(p: DataFrame, chunk=None) -> DataFrame:
+    """Final bucket balances from postings (location_id, stage, bucket ids, created_at, id, seq, delta)."""
     chunk = hour_chunk("created_at") if chunk is None else chunk
-    p = postings(journal)
     named = p.where(_named(p))
     replayed = floored_rows(named, ["location_id", "stage", *BUCKET], ORDER, "delta", chunk)
     named_final = replayed.groupBy("location_id", "stage", *BUCKET).agg(
@@ -90,6 +98,36 @@ def bucket_balances(journal: DataFrame, chunk=None) -> DataFrame:
     return named_final.unionByName(unknown)
 
 
+def opening_postings(buckets: DataFrame, at) -> DataFrame:
+    """Bucket balances as credit postings just before `at` (ids below every journal id)."""
+    return buckets.select("location_id", "stage", *BUCKET,
+                          (F.lit(at).cast("timestamp_ntz") - F.expr("INTERVAL 1 MICROSECOND")).alias("created_at"),
+                          F.lit(-1).cast("bigint").alias("id"), F.lit(0).alias("seq"),
+                          F.col("quantity").alias("delta"))
+
+
+def adjust_buckets(opening: DataFrame, deltas: DataFrame, at) -> DataFrame:
+    """Apply postings (credits add; debits take the bucket, then the unknown bucket, floored at 0)
+    to opening bucket balances dated just before `at`; positive buckets result."""
+    p = opening_postings(opening, at).unionByName(deltas.select(*opening_postings(opening, at).columns))
+    return bucket_replay(p).where(F.col("quantity") > 0)
+
+
+def reversal_rows(journal: DataFrame, log_ids: DataFrame, at, first_id: int) -> DataFrame:
+    """Journal rows undoing chosen entries at `at`: the to-stage is debited and the from-stage
+    credited, in both books, from and to the buckets the entry used."""
+    chosen = journal.join(log_ids.select(F.col("id").alias("_rid")), journal.id == F.col("_rid"), "left_semi")
+    return chosen.select(
+        (F.lit(first_id) + F.col("id")).alias("id"), "location_id", F.to_date(F.lit(at)).alias("action_date"),
+        F.col("to_stage").alias("from_stage"), F.col("from_stage").alias("to_stage"), "quantity",
+        F.concat(F.lit("reversal of "), F.col("id").cast("string")).alias("notes"), F.lit(None).cast("string")
+        .alias("image_paths"), "created_by", "source_transfer_id", F.lit(at).cast("timestamp_ntz").alias("created_at"),
+        "seedling_type_id", "variety_id",
+        F.coalesce("from_rootstock_type_id", "rootstock_type_id").alias("rootstock_type_id"),
+        F.lit("correction").alias("action_type"), "variety_quantity",
+        F.col("rootstock_type_id").alias("from_rootstock_type_id"))
+
+
 def bucket_stock(journal: DataFrame, chunk=None) -> DataFrame:
     """Buckets with a positive final balance."""
     return bucket_balances(journal, chunk).where(F.col("quantity") > 0)
@@ -215,3 +253,17 @@ FROM sites s LEFT JOIN sb ON sb.location_id = s.id LEFT JOIN l ON l.location_id
 WHERE lower(rtrim(s.status)) = 'active' AND lower(rtrim(s.type)) = 'greenhouse'
 GROUP BY s.id, s.name
 """
+
+
+def receipt_rows(commands: DataFrame, first_id: int) -> DataFrame:
+    """Journal rows for stage-stock receipts: into `cassette` (its unknown bucket unless a rootstock
+    is named), no from-stage. `commands` has seq, location_id, quantity, rootstock_type_id, actor, ts."""
+    return commands.select(
+        (F.lit(first_id) + F.col("seq")).alias("id"), "location_id", F.to_date("ts").alias("action_date"),
+        F.lit(None).cast("string").alias("from_stage"), F.lit("cassette").alias("to_stage"), "quantity",
+        F.lit(None).cast("string").alias("notes"), F.lit(None).cast("string").alias("image_paths"),
+        F.col("actor").alias("created_by"), F.lit(None).cast("bigint").alias("source_transfer_id"),
+        F.col("ts").alias("created_at"), F.lit(None).cast("bigint").alias("seedling_type_id"),
+        F.lit(None).cast("bigint").alias("variety_id"), F.col("rootstock_type_id").cast("bigint"),
+        F.lit("receive").alias("action_type"), F.lit(None).cast("bigint").alias("variety_quantity"),
+        F.lit(None).cast("bigint").alias("from_rootstock_type_id"))

@@ -132,3 +132,27 @@ def test_stage_matrix_totals(spark, sf001):
 
 def test_stage_matrix_matches_sql(spark, sf001, duck001):
     assert_same(jobs.stage_matrix(spark, sf001), duck001, gh.STAGE_MATRIX_SQL)
+
+
+def test_adjusting_an_opening_snapshot_equals_full_replay(spark, sf001):
+    from seedbed.plans import sales as sales_jobs
+    journal = spark.read.parquet(f"{sf001}/greenhouse_stage_log.parquet")
+    want = sorted(map(tuple, gh.bucket_stock(journal).collect()))
+    got = sorted(map(tuple, sales_jobs.adjust_buckets(spark, sf001).select(*gh.bucket_stock(journal).columns).collect()))
+    assert got == want
+
+
+def test_reversal_restores_balances_without_floor_effects(spark):
+    import datetime as dt
+    rows = [(1, 1, "cassette", None, 10, dt.datetime(2025, 1, 1), "receive"),
+            (2, 1, "grafting", "cassette", 4, dt.datetime(2025, 1, 2), "move")]
+    journal = spark.createDataFrame(
+        [(i, loc, dt.date(2025, 1, 1), frm, to, q, None, None, None, None, ts, None, None, None, a, None, None)
+         for i, loc, to, frm, q, ts, a in rows],
+        "id bigint, location_id bigint, action_date date, from_stage string, to_stage string, quantity bigint, "
+        "notes string, image_paths string, created_by bigint, source_transfer_id bigint, created_at timestamp_ntz, "
+        "seedling_type_id bigint, variety_id bigint, rootstock_type_id bigint, action_type string, "
+        "variety_quantity bigint, from_rootstock_type_id bigint")
+    undo = gh.reversal_rows(journal, journal.where("id = 2").select("id"), dt.datetime(2025, 2, 1), 1000)
+    got = {r.stage: r.quantity for r in gh.stage_balances(journal.unionByName(undo)).collect()}
+    assert got == {"cassette": 10, "grafting": 0}
