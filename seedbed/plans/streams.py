@@ -16,3 +16,15 @@ def stream_sensor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sensor_live(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return streams.stream_sensor_live(spark, stream_source_path(spark, table_path(data_dir, "sensor_feed")), t.sensor_devices)
+
+
+def stream_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    from seedbed.streaming import books
+    return books.stream_stock(spark, stream_source_path(spark, table_path(data_dir, "greenhouse_stage_log")))
+
+
+def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    from seedbed.streaming import books
+    t = load_tables(spark, data_dir)
+    return books.stream_notifications(spark, stream_source_path(spark, table_path(data_dir, "nursery_orders")),
+                                      t.staff)

@@ -54,3 +54,13 @@ def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     doomed = t.nursery_orders.where(fold_eq("status", "cancelled")).select("id")
     after = upkeep.delete_orders(t.nursery_orders, t.order_items, doomed)
     return upkeep.deleted_counts(t, after)
+
+
+def flag_over_quota(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensor endpoint's request log (every feed row, keyed by its device key) against a quota
+    of 30 posts per minute."""
+    from seedbed.operators import quota
+    feed = load_tables(spark, data_dir).sensor_feed
+    requests = feed.select(F.coalesce("api_key", F.lit("")).alias("key"), F.col("feed_id").alias("request_id"),
+                           F.col("received_at").alias("ts"))
+    return quota.flag_over_quota(requests, window_seconds=60, limit=30)

@@ -52,3 +52,19 @@ def test_ingest_restart_neither_loses_nor_doubles(spark, sf001):
     want = sensors.accepted_readings(feed, devices)
     assert got.count() == got.select("reading_id").distinct().count()
     assert _rows(got) == _rows(want)
+
+
+def test_stage_book_stream_equals_batch_replay(spark, sf001):
+    from seedbed.operators import greenhouse
+    got = jobs.stream_stock(spark, sf001)
+    journal = spark.read.parquet(f"{sf001}/greenhouse_stage_log.parquet")
+    want = greenhouse.stage_balances(journal)
+    assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_outbox_stream_equals_batch_routing(spark, sf001):
+    from seedbed.plans import quality
+    got = jobs.stream_notifications(spark, sf001)
+    want = quality.route_notifications(spark, sf001)
+    assert got.count() == got.distinct().count()
+    assert _rows(got) == _rows(want)
