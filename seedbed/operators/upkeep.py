@@ -335,3 +335,31 @@ def route_subscribers(events: DataFrame, subscribers: DataFrame, admin_chat: str
     if admin_chat:
         rows = rows.unionByName(events.select("event_id", "event", F.lit(admin_chat).alias("chat_id"), "text"))
     return rows.dropDuplicates(["event_id", "chat_id"])
+
+
+def backfill_transfers(transfers: DataFrame) -> DataFrame:
+    """Fill legacy transfer rows: code, type, date and note, confirmation flags, and the status.
+
+    A confirmation flag counts as set when the flag, its user or its time is
+    set. Rows marked legacy (`status` NULL or blank) take their status from
+    the flags: receiver -> `completed`, head -> `pending_receiver`, sender ->
+    `pending_head`, none -> `pending_sender`; other rows keep their status.
+    """
+    def flag(step: str) -> Column:
+        return (F.coalesce(F.col(f"{step}_confirmed"), F.lit(False)) | F.col(f"{step}_confirmed_by").isNotNull()
+                | F.col(f"{step}_confirmed_at").isNotNull())
+
+    legacy = blank("status")
+    derived = (F.when(flag("receiver"), F.lit("completed")).when(flag("head"), F.lit("pending_receiver"))
+               .when(flag("sender"), F.lit("pending_head")).otherwise(F.lit("pending_sender")))
+    fills = {
+        "transfer_code": F.when(blank("transfer_code"), F.format_string("TRF-%06d", F.col("id")))
+        .otherwise(F.col("transfer_code")),
+        "transfer_type": F.when(blank("transfer_type"), F.lit("movement")).otherwise(F.col("transfer_type")),
+        "transfer_date": F.coalesce("transfer_date", "created_at"),
+        "note": F.coalesce(F.col("note"), F.col("notes")),
+        "sender_confirmed": flag("sender"), "head_confirmed": flag("head"), "receiver_confirmed": flag("receiver"),
+        "status": F.when(legacy, derived).otherwise(F.col("status")),
+    }
+    return transfers.select(*[fills[c].alias(c) if c in fills else F.col(c) for c in transfers.columns],
+                            legacy.alias("was_legacy"))

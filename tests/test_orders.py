@@ -52,3 +52,13 @@ def test_revenue_by_variety_is_top_twenty(spark, sf001):
     assert 0 < len(out) <= 20
     revenues = [r.revenue for r in out]
     assert revenues == sorted(revenues, reverse=True)
+
+
+def test_payments_newest_first_with_total(spark):
+    import datetime as dt
+    t0 = dt.datetime(2026, 1, 1)
+    pays = spark.createDataFrame([(1, 9, "10.00", t0, "cash"), (2, 9, "5.50", t0 + dt.timedelta(1), "card")],
+                                 "id bigint, order_id bigint, amount string, paid_at timestamp_ntz, method string") \
+        .withColumn("amount", __import__("pyspark.sql.functions", fromlist=["col"]).col("amount").cast("decimal(14,2)"))
+    row = orders.order_payments(pays).collect()[0]
+    assert str(row.total_paid) == "15.50" and [p.id for p in row.payments] == [2, 1]

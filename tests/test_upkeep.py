@@ -84,3 +84,22 @@ def test_inbox_unread_first(spark):
                                     "entity_id bigint").withColumn("title", F.lit("t")).withColumn("message", F.lit("m"))
     got = [(r.rank, r.type, r.unread_count) for r in upkeep.notification_inbox(n, k=2).orderBy("rank").collect()]
     assert got == [(1, "c", 2), (2, "a", 2)]
+
+
+def test_backfill_transfer_status_from_flags(spark):
+    cols = ("id bigint, transfer_code string, transfer_type string, transfer_date timestamp_ntz, note string, "
+            "notes string, status string, sender_confirmed boolean, sender_confirmed_by bigint, "
+            "sender_confirmed_at timestamp_ntz, head_confirmed boolean, head_confirmed_by bigint, "
+            "head_confirmed_at timestamp_ntz, receiver_confirmed boolean, receiver_confirmed_by bigint, "
+            "receiver_confirmed_at timestamp_ntz, created_at timestamp_ntz")
+    rows = [(1, None, None, None, None, "n", None, None, 5, None, None, None, None, None, None, None, T0),
+            (2, "T-2", "return", T0, "x", None, "", True, None, None, None, 7, None, None, None, None, T0),
+            (3, None, None, None, None, None, None, None, None, None, None, None, None, None, None, T0, T0),
+            (4, None, None, None, None, None, None, None, None, None, None, None, None, None, None, None, T0),
+            (5, None, None, None, None, None, "rejected", None, None, None, None, None, None, None, None, None, T0)]
+    got = {r.id: r for r in upkeep.backfill_transfers(spark.createDataFrame(rows, cols)).collect()}
+    assert (got[1].status, got[1].transfer_code, got[1].note, got[1].transfer_date) == (
+        "pending_head", "TRF-000001", "n", T0)
+    assert (got[2].status, got[2].transfer_type) == ("pending_receiver", "return")
+    assert got[3].status == "completed" and got[4].status == "pending_sender"
+    assert got[5].status == "rejected" and got[5].was_legacy is False
