@@ -119,3 +119,73 @@ t AS (SELECT *, greatest(0, least(cap, delivery - coalesce(sum(cap) OVER (PARTIT
 s AS (SELECT *, sum(take) OVER (PARTITION BY order_id) AS total FROM t)
 SELECT order_id, item_id, inventory_id, take::BIGINT AS take FROM s WHERE total >= delivery AND take > 0
 """
+
+
+def fulfil_partially(orders: DataFrame, deliveries: DataFrame, items: DataFrame, inventory: DataFrame,
+                     buckets: DataFrame) -> DataFrame:
+    """Deliver part of back-orders: batch orders take the delivery from their lines' inventory
+    (`allocate_lines`), greenhouse orders from ready buckets (`allocate_sale`).
+
+    `deliveries` has order_id and delivery. A delivery must be at least 1 and
+    at most the stored shortage, and must be fully covered; then fulfilled
+    grows by it, shortage = total - fulfilled, and the order is `completed` at
+    zero shortage, else `partial`. Each delivery draws on the opening stock.
+    """
+    o = orders.select(F.col("id").alias("order_id"), "batch_id", "location_id", "status", "total_quantity",
+                      "fulfilled_quantity", "shortage_quantity",
+                      F.coalesce("variety_id", F.lit(0)).cast("bigint").alias("variety_id"),
+                      F.coalesce("seedling_type_id", F.lit(0)).cast("bigint").alias("seedling_type_id"))
+    d = deliveries.join(o, "order_id", "left")
+    valid = (F.col("total_quantity").isNotNull() & (F.col("delivery") >= 1)
+             & (F.col("delivery") <= F.col("shortage_quantity")))
+    ok = d.where(valid)
+    batch_takes = allocate_lines(ok.where(F.col("batch_id").isNotNull()).select("order_id", "delivery"), items,
+                                 inventory).groupBy("order_id").agg(F.sum("take").alias("_given"))
+    sale = allocate_sale(ok.where(F.col("batch_id").isNull())
+                         .select("order_id", "location_id", "variety_id", "seedling_type_id",
+                                 F.col("delivery").alias("need")), buckets)
+    greenhouse_given = (sale.where(F.col("rootstock_type_id").isNotNull()).groupBy("order_id")
+                        .agg(F.sum("take").alias("_given")))
+    given = batch_takes.unionByName(greenhouse_given)
+    r = d.join(given, "order_id", "left")
+    covered = valid & (F.coalesce(F.col("_given"), F.lit(0)) >= F.col("delivery"))
+    fulfilled = F.when(covered, F.col("fulfilled_quantity") + F.col("delivery")).otherwise(F.col("fulfilled_quantity"))
+    shortage = F.greatest(F.lit(0), F.col("total_quantity") - fulfilled)
+    return r.select("order_id", "delivery",
+                    F.when(F.col("total_quantity").isNull(), F.lit("not_found"))
+                    .when(~valid, F.lit("bad_delivery")).when(~covered, F.lit("insufficient_stock"))
+                    .otherwise(F.lit("delivered")).alias("outcome"),
+                    fulfilled.cast("bigint").alias("fulfilled_quantity"),
+                    F.when(covered, shortage).otherwise(F.col("shortage_quantity")).cast("bigint")
+                    .alias("shortage_quantity"),
+                    F.when(covered & (shortage == 0), F.lit("completed")).when(covered, F.lit("partial"))
+                    .otherwise(F.col("status")).alias("status"))
+
+
+def deliver_items(lines: DataFrame, deliveries: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Deliver greenhouse order lines and re-sum each order header from its lines.
+
+    `lines`: line_id, order_id, location_id, variety_id, seedling_type_id,
+    quantity, fulfilled_quantity. `deliveries`: line_id, delivery. A delivery
+    must not exceed the line's shortage and must be covered by the sellable
+    ready stock; it drains buckets like `allocate_sale`. Headers: totals are
+    sums over lines, shortage = total - fulfilled, `completed` at zero.
+    """
+    l = lines.withColumn("_short", F.col("quantity") - F.col("fulfilled_quantity"))
+    d = deliveries.join(l, "line_id")
+    ok = d.where((F.col("delivery") >= 1) & (F.col("delivery") <= F.col("_short")))
+    demands = ok.select(F.col("line_id").alias("order_id"), "location_id",
+                        F.coalesce("variety_id", F.lit(0)).cast("bigint").alias("variety_id"),
+                        F.coalesce("seedling_type_id", F.lit(0)).cast("bigint").alias("seedling_type_id"),
+                        F.col("delivery").alias("need"))
+    cover = sellable_stock(demands, buckets).where(F.col("covered")).select(F.col("order_id").alias("line_id"))
+    delivered = ok.join(cover, "line_id", "left_semi").select("line_id", F.col("delivery").alias("_delivered"))
+    after = (l.join(delivered, "line_id", "left")
+             .withColumn("fulfilled_quantity", F.col("fulfilled_quantity") + F.coalesce("_delivered", F.lit(0))))
+    head = after.groupBy("order_id").agg(F.sum("quantity").alias("total_quantity"),
+                                         F.sum("fulfilled_quantity").alias("fulfilled_quantity"),
+                                         F.count_if(F.col("_delivered").isNotNull()).alias("lines_delivered"))
+    shortage = F.greatest(F.lit(0), F.col("total_quantity") - F.col("fulfilled_quantity"))
+    return head.select("order_id", "total_quantity", "fulfilled_quantity", shortage.cast("bigint")
+                       .alias("shortage_quantity"), "lines_delivered",
+                       F.when(shortage == 0, F.lit("completed")).otherwise(F.lit("partial")).alias("status"))

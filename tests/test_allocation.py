@@ -92,3 +92,34 @@ def test_dashboard_stage_totals_equal_stage_book(spark, sf001):
 def test_dashboard_matches_sql(spark, sf001, duck001):
     from seedbed.operators import reports
     assert_same(jobs.dashboard_kpis(spark, sf001), duck001, reports.dashboard_kpis_sql(greenhouse.STAGE_BALANCES_SQL))
+
+
+def test_fulfil_partially_batch_and_greenhouse(spark):
+    from pyspark.sql import functions as F
+    orders = spark.createDataFrame(
+        [(1, 7, 1, "partial", 10, 4, 6, None, None), (2, None, 1, "partial", 10, 0, 10, 5, 2),
+         (3, None, 1, "partial", 10, 0, 10, 5, 2)],
+        "id bigint, batch_id bigint, location_id bigint, status string, total_quantity bigint, "
+        "fulfilled_quantity bigint, shortage_quantity bigint, variety_id bigint, seedling_type_id bigint")
+    items = spark.createDataFrame([(11, 1, 7, 100, 6)], "id bigint, order_id bigint, batch_id bigint, "
+                                                        "inventory_id bigint, quantity bigint")
+    inventory = spark.createDataFrame([(100, 6)], "id bigint, quantity_available bigint")
+    buckets = spark.createDataFrame([(1, "ready", 5, 2, 1, 8)], "location_id bigint, stage string, variety_id bigint, "
+                                    "seedling_type_id bigint, rootstock_type_id bigint, quantity bigint")
+    deliveries = spark.createDataFrame([(1, 6), (2, 8), (3, 11)], "order_id bigint, delivery bigint")
+    got = {r.order_id: (r.outcome, r.fulfilled_quantity, r.shortage_quantity, r.status) for r in
+           allocation.fulfil_partially(orders, deliveries, items, inventory, buckets).collect()}
+    assert got == {1: ("delivered", 10, 0, "completed"), 2: ("delivered", 8, 2, "partial"),
+                   3: ("bad_delivery", 0, 10, "partial")}
+
+
+def test_deliver_items_resums_headers(spark):
+    lines = spark.createDataFrame([(1, 9, 1, 5, 2, 10, 0), (2, 9, 1, 5, 2, 5, 5), (3, 8, 1, 6, 2, 4, 0)],
+                                  "line_id bigint, order_id bigint, location_id bigint, variety_id bigint, "
+                                  "seedling_type_id bigint, quantity bigint, fulfilled_quantity bigint")
+    buckets = spark.createDataFrame([(1, "ready", 5, 2, 1, 10)], "location_id bigint, stage string, variety_id bigint, "
+                                    "seedling_type_id bigint, rootstock_type_id bigint, quantity bigint")
+    deliveries = spark.createDataFrame([(1, 10), (3, 4)], "line_id bigint, delivery bigint")
+    got = {r.order_id: (r.fulfilled_quantity, r.shortage_quantity, r.status) for r in
+           allocation.deliver_items(lines, deliveries, buckets).collect()}
+    assert got == {9: (15, 0, "completed"), 8: (0, 4, "partial")}
