@@ -39,9 +39,20 @@ def _decide(stock: pd.DataFrame, cmds: pd.DataFrame) -> pd.DataFrame:
         row = rows.get(inv)
         qty = 0 if pd.isna(c.quantity) else int(c.quantity)
         failed_id = None
-        if row is None:
+        if c.kind == "transfer_in":
+            if qty < 1:
+                outcome = "bad_quantity"
+            else:
+                here = sorted(rows)
+                inv = here[0] if here else int(c.new_inventory_id)
+                if not here:
+                    rows[inv] = {"stage": c.next_stage, "healthy": 0, "defects": 0}
+                rows[inv]["healthy"] += qty
+                rows[inv]["stage"] = c.next_stage or rows[inv]["stage"]
+                outcome = "accepted"
+        elif row is None:
             outcome = "not_found"
-        elif c.kind == "write_off":
+        elif c.kind in ("write_off", "transfer_out"):
             if qty < 1:
                 outcome = "bad_quantity"
             elif row["healthy"] < qty:
@@ -80,7 +91,10 @@ def _decide(stock: pd.DataFrame, cmds: pd.DataFrame) -> pd.DataFrame:
 def apply_batch_commands(inventory: DataFrame, commands: DataFrame) -> DataFrame:
     """Decide write-off and stage-change commands in order per (batch, site).
 
-    `commands`: command_id, ts, kind (`write_off` or `stage_change`),
+    `commands`: command_id, ts, kind (`write_off`, `stage_change`, `transfer_out`
+    (a guarded debit like a write-off) or `transfer_in` (credits the site's
+    lowest-id row of the batch, which takes the received stage, or creates
+    one)),
     batch_id, location_id, inventory_id, quantity (write-off amount, or the
     stage change's healthy adjustment), next_stage, defects, failed and
     new_inventory_id (id for a row created for failed grafts). Only stock of
@@ -111,7 +125,7 @@ def inventory_after(inventory: DataFrame, decisions: DataFrame) -> DataFrame:
             .groupBy("inventory_id").agg(F.max_by(F.struct("healthy_after", "defects_after", "stage_after"),
                                                   "step").alias("s")))
     inv = inventory.join(last, inventory.id == last.inventory_id, "left")
-    created = (decisions.where(F.col("kind") == "failed_grafts")
+    created = (decisions.where(F.col("kind").isin("failed_grafts", "transfer_in"))
                .join(inventory.select(F.col("id").alias("inventory_id")), "inventory_id", "left_anti")
                .groupBy("inventory_id", "batch_id", "location_id")
                .agg(F.max_by(F.struct("healthy_after", "defects_after", "stage_after"), "step").alias("s")))

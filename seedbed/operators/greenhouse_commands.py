@@ -61,6 +61,22 @@ def _decide(book: pd.DataFrame, cmds: pd.DataFrame) -> pd.DataFrame:
     for c in cmds.sort_values(["ts", "command_id"], kind="mergesort").itertuples():
         qty = 0 if pd.isna(c.quantity) else int(c.quantity)
         unallocated = 0
+        if c.kind == "transfer_out":
+            src = _bucket_key(c.from_stage, c.variety_id, c.seedling_type_id, c.rootstock_type_id)
+            if c.from_stage not in STAGES:
+                outcome = "bad_stage"
+            elif qty < 1:
+                outcome = "bad_quantity"
+            elif stage[c.from_stage] < qty:
+                outcome = "insufficient_stage_stock"
+            elif bucket.get(src, 0) < qty:
+                outcome = "insufficient_bucket_stock"
+            else:
+                stage[c.from_stage] -= qty
+                bucket[src] -= qty
+                outcome = "accepted"
+            out.append((c.command_id, c.location_id, c.kind, outcome, qty, 0, stage.get(c.from_stage), None, len(out)))
+            continue
         if c.kind == "move":
             failed = 0 if pd.isna(c.failed) else int(c.failed)
             defect = 0 if pd.isna(c.defect) else int(c.defect)
@@ -113,7 +129,8 @@ def _decide(book: pd.DataFrame, cmds: pd.DataFrame) -> pd.DataFrame:
 
 
 def apply_greenhouse_commands(stage: DataFrame, buckets: DataFrame, commands: DataFrame) -> DataFrame:
-    """Decide `move` and `sell` commands in order per site against both books.
+    """Decide `move`, `sell` and `transfer_out` (a guarded debit of stage and bucket) commands in
+    order per site against both books.
 
     `commands`: command_id, ts, kind, location_id, quantity, from_stage,
     to_stage, failed, defect, variety_id, seedling_type_id, rootstock_type_id.
