@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seedbed.functions.groups import cogroup_per_key
+
 KEY = ["batch_id", "location_id"]
 
 DECISION_SCHEMA = ("command_id bigint, batch_id bigint, location_id bigint, inventory_id bigint, kind string, "
@@ -105,8 +107,7 @@ def apply_batch_commands(inventory: DataFrame, commands: DataFrame) -> DataFrame
     keys = cmd.select(F.col("batch_id").alias("_b"), F.col("location_id").alias("_l")).distinct()
     rows = _stock_rows(inventory)
     stock = rows.join(keys, (rows.batch_id == keys._b) & (rows.location_id == keys._l), "left_semi")
-    return (stock.groupBy(*KEY).cogroup(cmd.groupBy(*KEY))
-            .applyInPandas(_decide, DECISION_SCHEMA))
+    return cogroup_per_key(stock, cmd, KEY, _decide, DECISION_SCHEMA)
 
 
 def write_off_history_rows(decisions: DataFrame, commands: DataFrame, first_id: int) -> DataFrame:

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seedbed.functions.groups import apply_per_key
+
 ORDER_SCHEMA = ("chat_id string, draft_no bigint, product_id bigint, product_name string, quantity bigint, "
                 "address string, phone string, started_at timestamp_ntz, confirmed_at timestamp_ntz")
 # Replies that confirm or refuse a draft (Uzbek and English).
@@ -79,5 +81,5 @@ def orders_from_chats(messages: DataFrame, products: DataFrame) -> DataFrame:
     if len(rows) > MAX_CATALOG:
         raise ValueError(f"the bot catalog has more than {MAX_CATALOG} products")
     catalog = [(int(r.id), r.name) for r in rows]
-    return (messages.select(F.col("chat_id").cast("string").alias("chat_id"), "msg_id", "ts", "text")
-            .groupBy("chat_id").applyInPandas(_fold(catalog), ORDER_SCHEMA))
+    return apply_per_key(messages.select(F.col("chat_id").cast("string").alias("chat_id"), "msg_id", "ts", "text"),
+                         ["chat_id"], _fold(catalog), ORDER_SCHEMA)

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seedbed.functions.groups import cogroup_per_key
 from seedbed.operators.greenhouse import STAGES, UNSORTED_STAGES
 
 DECISION_SCHEMA = ("command_id bigint, location_id bigint, kind string, outcome string, quantity bigint, "
@@ -140,4 +141,4 @@ def apply_greenhouse_commands(stage: DataFrame, buckets: DataFrame, commands: Da
     sites = cmd.select(F.col("location_id").alias("_site")).distinct()
     b = books(stage, buckets)
     b = b.join(sites, b.location_id == sites._site, "left_semi")
-    return b.groupBy("location_id").cogroup(cmd.groupBy("location_id")).applyInPandas(_decide, DECISION_SCHEMA)
+    return cogroup_per_key(b, cmd, ["location_id"], _decide, DECISION_SCHEMA)

@@ -49,18 +49,27 @@ def segment_starts(requests: DataFrame, window_seconds: int) -> DataFrame:
 
 
 def _fold(window_us: int, limit: int):
+    """Fold every segment of a bundle: segments are contiguous after sorting, and a segment of
+    one request (the common case) needs no search."""
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ts", "request_id"], kind="mergesort")
+        pdf = pdf.drop(columns=["_bundle"], errors="ignore").sort_values(
+            ["key", "segment", "ts", "request_id"], kind="mergesort")
         t = pdf["ts"].to_numpy(dtype="datetime64[us]").astype(np.int64)
+        seg = pd.factorize(list(zip(pdf["key"].to_numpy(), pdf["segment"].to_numpy())))[0]
         n = len(t)
-        start = np.empty(n, dtype=np.int64)
-        hit = np.empty(n, dtype=np.int64)
-        i = 0
-        while i < n:
-            j = int(np.searchsorted(t, t[i] + window_us, side="left"))
-            start[i:j] = t[i]
-            hit[i:j] = np.arange(1, j - i + 1)
-            i = j
+        bounds = np.concatenate(([0], np.flatnonzero(np.diff(seg)) + 1, [n]))
+        start = t.copy()
+        hit = np.ones(n, dtype=np.int64)
+        for s, e in zip(bounds[:-1], bounds[1:]):
+            if e - s < 2:
+                continue
+            seg_t = t[s:e]
+            i = 0
+            while i < e - s:
+                j = int(np.searchsorted(seg_t, seg_t[i] + window_us, side="left"))
+                start[s + i:s + j] = seg_t[i]
+                hit[s + i:s + j] = np.arange(1, j - i + 1)
+                i = j
         flagged = hit > limit
         retry = np.where(flagged, np.ceil((start + window_us - t) / 1_000_000), 0).astype(np.int64)
         return pd.DataFrame({"key": pdf["key"].to_numpy(), "request_id": pdf["request_id"].to_numpy(),
@@ -73,4 +82,6 @@ def flag_over_quota(requests: DataFrame, window_seconds: int = 60, limit: int =
     """Every request (key, request_id, ts) with its window start, its rank in the window, whether it is
     beyond `limit`, and the seconds until its window closes when it is."""
     segs = segment_starts(requests, window_seconds)
-    return segs.groupBy("key", "segment").applyInPandas(_fold(window_seconds * 1_000_000, limit), OUT_SCHEMA)
+    n = int(segs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")) * 2
+    bundled = segs.withColumn("_bundle", F.pmod(F.xxhash64("key", "segment"), F.lit(n)))
+    return bundled.groupBy("_bundle").applyInPandas(_fold(window_seconds * 1_000_000, limit), OUT_SCHEMA)

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seedbed.functions.groups import apply_per_key
 from seedbed.operators.batch_stock import apply_batch_commands
 from seedbed.operators.greenhouse_commands import apply_greenhouse_commands
 
@@ -92,7 +93,7 @@ def run_batch_transfers(snapshot: DataFrame, inventory: DataFrame, steps: DataFr
          .withColumn("leg_outcome", F.when((F.col("step") == "create") & ~F.coalesce(create_ok, F.lit(False)),
                                            F.lit("bad_transfer")).otherwise(F.col("leg_outcome"))))
     return (s.select("command_id", "ts", "transfer_id", "step", "opening_status", "leg_outcome")
-            .groupBy("transfer_id").applyInPandas(_status_fold(BATCH_FLOW, "receiver"), STEP_SCHEMA))
+            .transform(lambda d: apply_per_key(d, ["transfer_id"], _status_fold(BATCH_FLOW, "receiver"), STEP_SCHEMA)))
 
 
 def run_stage_transfers(snapshot: DataFrame, stage: DataFrame, buckets: DataFrame, steps: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def run_stage_transfers(snapshot: DataFrame, stage: DataFrame, buckets: DataFram
          .withColumn("leg_outcome", F.when((F.col("step") == "create") & ~F.coalesce(create_ok, F.lit(False)),
                                            F.lit("bad_transfer")).otherwise(F.col("leg_outcome"))))
     return (s.select("command_id", "ts", "transfer_id", "step", "opening_status", "leg_outcome")
-            .groupBy("transfer_id").applyInPandas(_status_fold(STAGE_FLOW, "receiver"), STEP_SCHEMA))
+            .transform(lambda d: apply_per_key(d, ["transfer_id"], _status_fold(STAGE_FLOW, "receiver"), STEP_SCHEMA)))
 
 
 def snapshot_after(snapshot: DataFrame, decisions: DataFrame) -> DataFrame:
