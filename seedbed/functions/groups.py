@@ -75,3 +75,24 @@ def cogroup_per_key(left: DataFrame, right: DataFrame, keys: Sequence[str],
     lb = left.withColumn("_bundle", _bundle(keys, n))
     rb = right.withColumn("_bundle", _bundle(keys, n))
     return lb.groupBy("_bundle").cogroup(rb.groupBy("_bundle")).applyInPandas(run, schema)
+
+
+def apply_per_bundle(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+                     schema: str | StructType, bundles: int | None = None) -> DataFrame:
+    """`fn` on whole bundles (all rows of every key hashed there); for folds that keep per-key
+    state in a dict and run one pass over the bundle in global order."""
+    n = _bundles(df, bundles)
+    return (df.withColumn("_bundle", _bundle(list(keys), n)).groupBy("_bundle")
+            .applyInPandas(lambda pdf: fn(pdf.drop(columns=["_bundle"])), schema))
+
+
+def cogroup_per_bundle(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                       fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str | StructType,
+                       bundles: int | None = None) -> DataFrame:
+    """`fn(left rows, right rows)` on whole bundles of keys."""
+    n = _bundles(right, bundles)
+    lb = left.withColumn("_bundle", _bundle(list(keys), n))
+    rb = right.withColumn("_bundle", _bundle(list(keys), n))
+    return (lb.groupBy("_bundle").cogroup(rb.groupBy("_bundle"))
+            .applyInPandas(lambda l, r: fn(l.drop(columns=["_bundle"], errors="ignore"),
+                                           r.drop(columns=["_bundle"], errors="ignore")), schema))

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seedbed.functions.groups import cogroup_per_key
+from seedbed.functions.groups import cogroup_per_bundle
 
 KEY = ["batch_id", "location_id"]
 
@@ -28,27 +28,39 @@ def _stock_rows(inventory: DataFrame) -> DataFrame:
         "batch_id", "location_id", "current_stage", "quantity_available", "defect_quantity")])
 
 
+def _num(x, default=0):
+    return default if x is None or pd.isna(x) else int(x)
+
+
 def _decide(stock: pd.DataFrame, cmds: pd.DataFrame) -> pd.DataFrame:
-    """Apply one (batch, site)'s commands to its stock rows in order."""
-    rows = {int(r.inventory_id): {"stage": r.current_stage, "healthy": int(r.quantity_available),
-                                  "defects": int(r.defect_quantity)} for r in stock.itertuples()}
-    out = []
+    """Apply a bundle's commands in (ts, command_id) order; keys are independent, so one pass in
+    global order equals a pass per (batch, site)."""
+    cols = [c.split()[0] for c in DECISION_SCHEMA.split(", ")]
     if cmds.empty:
-        return pd.DataFrame(columns=[c.split()[0] for c in DECISION_SCHEMA.split(", ")])
+        return pd.DataFrame(columns=cols)
+    rows: dict[int, dict] = {}
+    at_key: dict[tuple, set] = {}
+    for inv, b, loc, st, q, d in zip(stock["inventory_id"], stock["batch_id"], stock["location_id"],
+                                     stock["current_stage"], stock["quantity_available"], stock["defect_quantity"]):
+        rows[int(inv)] = {"stage": st, "healthy": int(q), "defects": int(d)}
+        at_key.setdefault((int(b), int(loc)), set()).add(int(inv))
     cmds = cmds.sort_values(["ts", "command_id"], kind="mergesort")
-    for c in cmds.itertuples():
+    out = []
+    for c in cmds.itertuples(index=False):
+        key = (int(c.batch_id), int(c.location_id))
+        here = at_key.setdefault(key, set())
         inv = None if pd.isna(c.inventory_id) else int(c.inventory_id)
-        row = rows.get(inv)
-        qty = 0 if pd.isna(c.quantity) else int(c.quantity)
+        row = rows.get(inv) if inv in here else None
+        qty = _num(c.quantity)
         failed_id = None
         if c.kind == "transfer_in":
             if qty < 1:
                 outcome = "bad_quantity"
             else:
-                here = sorted(rows)
-                inv = here[0] if here else int(c.new_inventory_id)
+                inv = min(here) if here else int(c.new_inventory_id)
                 if not here:
                     rows[inv] = {"stage": c.next_stage, "healthy": 0, "defects": 0}
+                    here.add(inv)
                 rows[inv]["healthy"] += qty
                 rows[inv]["stage"] = c.next_stage or rows[inv]["stage"]
                 outcome = "accepted"
@@ -63,8 +75,7 @@ def _decide(stock: pd.DataFrame, cmds: pd.DataFrame) -> pd.DataFrame:
                 row["healthy"] -= qty
                 outcome = "accepted"
         else:
-            defects = 0 if pd.isna(c.defects) else int(c.defects)
-            failed = 0 if pd.isna(c.failed) else int(c.failed)
+            defects, failed = _num(c.defects), _num(c.failed)
             healthy = row["healthy"] + qty - defects - failed
             if min(defects, failed) < 0 or healthy < 0:
                 outcome = "negative_stock"
@@ -72,22 +83,23 @@ def _decide(stock: pd.DataFrame, cmds: pd.DataFrame) -> pd.DataFrame:
                 old_stage = row["stage"]
                 row.update(healthy=healthy, defects=row["defects"] + defects, stage=c.next_stage)
                 if failed > 0:
-                    same = [k for k, v in rows.items() if k != inv and v["stage"] == old_stage]
+                    same = [k for k in here if k != inv and rows[k]["stage"] == old_stage]
                     if same:
                         failed_id = min(same)
                     else:
                         failed_id = int(c.new_inventory_id)
                         rows[failed_id] = {"stage": old_stage, "healthy": 0, "defects": 0}
+                        here.add(failed_id)
                     rows[failed_id]["healthy"] += failed
                 outcome = "accepted"
         state = rows.get(inv, {"healthy": None, "defects": None, "stage": None})
-        out.append((int(c.command_id), int(c.batch_id), int(c.location_id), inv, c.kind, outcome, qty,
+        out.append((int(c.command_id), key[0], key[1], inv, c.kind, outcome, qty,
                     state["healthy"], state["defects"], state["stage"], failed_id, len(out)))
         if failed_id is not None:
             f = rows[failed_id]
-            out.append((int(c.command_id), int(c.batch_id), int(c.location_id), failed_id, "failed_grafts",
-                        "accepted", int(c.failed), f["healthy"], f["defects"], f["stage"], None, len(out)))
-    return pd.DataFrame(out, columns=[c.split()[0] for c in DECISION_SCHEMA.split(", ")])
+            out.append((int(c.command_id), key[0], key[1], failed_id, "failed_grafts",
+                        "accepted", _num(c.failed), f["healthy"], f["defects"], f["stage"], None, len(out)))
+    return pd.DataFrame(out, columns=cols)
 
 
 def apply_batch_commands(inventory: DataFrame, commands: DataFrame) -> DataFrame:
@@ -107,7 +119,7 @@ def apply_batch_commands(inventory: DataFrame, commands: DataFrame) -> DataFrame
     keys = cmd.select(F.col("batch_id").alias("_b"), F.col("location_id").alias("_l")).distinct()
     rows = _stock_rows(inventory)
     stock = rows.join(keys, (rows.batch_id == keys._b) & (rows.location_id == keys._l), "left_semi")
-    return cogroup_per_key(stock, cmd, KEY, _decide, DECISION_SCHEMA)
+    return cogroup_per_bundle(stock, cmd, KEY, _decide, DECISION_SCHEMA)
 
 
 def write_off_history_rows(decisions: DataFrame, commands: DataFrame, first_id: int) -> DataFrame:

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seedbed.functions.groups import apply_per_key
+from seedbed.functions.groups import apply_per_bundle
 from seedbed.operators.batch_stock import apply_batch_commands
 from seedbed.operators.greenhouse_commands import apply_greenhouse_commands
 
@@ -38,30 +38,36 @@ CROSS_SITE = {"batch": "receiver", "stage": "receiver"}
 
 
 def _status_fold(flow: dict, cross_site_step: str):
+    """Fold a bundle of transfers' steps in (ts, command_id) order with a status per transfer."""
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["ts", "command_id"], kind="mergesort")
-        status = pdf["opening_status"].iloc[0]
-        status = None if status is None or pd.isna(status) else status
-        opening = status
+        status: dict[int, object] = {}
+        opening: dict[int, object] = {}
         out = []
-        for c in pdf.itertuples():
+        for c in pdf.itertuples(index=False):
+            tid = int(c.transfer_id)
+            if tid not in opening:
+                o = None if c.opening_status is None or pd.isna(c.opening_status) else c.opening_status
+                opening[tid] = status[tid] = o
+            cur = status[tid]
             leg_ok = c.leg_outcome is None or pd.isna(c.leg_outcome) or c.leg_outcome == "accepted"
             if c.step == "reject":
-                ok = status not in (None, "completed", "rejected")
+                ok = cur not in (None, "completed", "rejected")
                 outcome = "accepted" if ok else "wrong_status"
-                status = "rejected" if ok else status
+                if ok:
+                    status[tid] = "rejected"
             elif c.step not in flow:
                 outcome = "bad_step"
-            elif status != flow[c.step][0]:
+            elif cur != flow[c.step][0]:
                 outcome = "wrong_status"
-            elif c.step == cross_site_step and opening != flow[c.step][0]:
+            elif c.step == cross_site_step and opening[tid] != flow[c.step][0]:
                 outcome = "deferred"
             elif not leg_ok:
                 outcome = c.leg_outcome
             else:
                 outcome = "accepted"
-                status = flow[c.step][1]
-            out.append((c.command_id, c.transfer_id, c.step, outcome, status))
+                status[tid] = flow[c.step][1]
+            out.append((c.command_id, tid, c.step, outcome, status[tid]))
         return pd.DataFrame(out, columns=["command_id", "transfer_id", "step", "outcome", "status"])
     return fold
 
@@ -93,7 +99,7 @@ def run_batch_transfers(snapshot: DataFrame, inventory: DataFrame, steps: DataFr
          .withColumn("leg_outcome", F.when((F.col("step") == "create") & ~F.coalesce(create_ok, F.lit(False)),
                                            F.lit("bad_transfer")).otherwise(F.col("leg_outcome"))))
     return (s.select("command_id", "ts", "transfer_id", "step", "opening_status", "leg_outcome")
-            .transform(lambda d: apply_per_key(d, ["transfer_id"], _status_fold(BATCH_FLOW, "receiver"), STEP_SCHEMA)))
+            .transform(lambda d: apply_per_bundle(d, ["transfer_id"], _status_fold(BATCH_FLOW, "receiver"), STEP_SCHEMA)))
 
 
 def run_stage_transfers(snapshot: DataFrame, stage: DataFrame, buckets: DataFrame, steps: DataFrame) -> DataFrame:
@@ -117,7 +123,7 @@ def run_stage_transfers(snapshot: DataFrame, stage: DataFrame, buckets: DataFram
          .withColumn("leg_outcome", F.when((F.col("step") == "create") & ~F.coalesce(create_ok, F.lit(False)),
                                            F.lit("bad_transfer")).otherwise(F.col("leg_outcome"))))
     return (s.select("command_id", "ts", "transfer_id", "step", "opening_status", "leg_outcome")
-            .transform(lambda d: apply_per_key(d, ["transfer_id"], _status_fold(STAGE_FLOW, "receiver"), STEP_SCHEMA)))
+            .transform(lambda d: apply_per_bundle(d, ["transfer_id"], _status_fold(STAGE_FLOW, "receiver"), STEP_SCHEMA)))
 
 
 def snapshot_after(snapshot: DataFrame, decisions: DataFrame) -> DataFrame:
