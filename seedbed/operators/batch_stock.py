@@ -47,7 +47,11 @@ def _decide(stock: pd.DataFrame, cmds: pd.DataFrame) -> pd.DataFrame:
     cmds = cmds.sort_values(["ts", "command_id"], kind="mergesort")
     out = []
     for c in cmds.itertuples(index=False):
-        key = (int(c.batch_id), int(c.location_id))
+        key = (_num(c.batch_id, None), _num(c.location_id, None))
+        if None in key:
+            out.append((int(c.command_id), key[0], key[1], None, c.kind, "not_found", _num(c.quantity), None, None,
+                        None, None, len(out)))
+            continue
         here = at_key.setdefault(key, set())
         inv = None if pd.isna(c.inventory_id) else int(c.inventory_id)
         row = rows.get(inv) if inv in here else None

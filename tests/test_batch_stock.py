@@ -40,3 +40,9 @@ def test_stage_change_with_defects_and_failed_grafts(spark):
     after = {r.id: (r.current_stage, r.quantity_available, r.defect_quantity)
              for r in batch_stock.inventory_after(inv, decisions).collect()}
     assert after == {1: ("grafted", 5, 2), 2: ("ready", 5, 1), 50: ("grafting", 3, 0)}
+
+
+def test_command_without_site_is_not_found(spark):
+    cmds = spark.createDataFrame([(1, T0, "write_off", 7, None, 1, 2, None, None, None, None)], CMD)
+    row = batch_stock.apply_batch_commands(_inventory(spark), cmds).collect()[0]
+    assert row.outcome == "not_found"
