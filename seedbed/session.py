@@ -17,6 +17,10 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # Target shuffle partition size after adaptive coalescing, and scan split size: few, large
+    # tasks for terabyte inputs; both are upper bounds, so small inputs are unaffected.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
 
