@@ -62,6 +62,11 @@ def floored_totals(postings: DataFrame, keys: Sequence[str], order: Sequence[str
                    chunk: Column) -> DataFrame:
     """Final floored balance per key: `keys` + `balance`."""
     _, chunks = _chunked(postings.select(*keys, *order, delta), keys, order, delta, chunk)
+    return _totals(chunks, keys)
+
+
+def _totals(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Final balance per key from its chunk summaries: total - min(0, lowest prefix sum)."""
     return (chunks.groupBy(*keys)
             .agg(F.sum("_chunk_total").alias("_total"), F.min("_cmin").alias("_gmin"))
             .select(*keys, (F.col("_total") - F.least(F.lit(0), F.col("_gmin"))).cast("bigint")
@@ -76,8 +81,19 @@ def floored_rows(postings: DataFrame, keys: Sequence[str], order: Sequence[str],
     result, so it is written once (see `materialize`) rather than computed
     for each.
     """
+    return floored_rows_and_totals(postings, keys, order, delta, chunk)[0]
+
+
+def floored_rows_and_totals(postings: DataFrame, keys: Sequence[str], order: Sequence[str], delta: str,
+                            chunk: Column) -> tuple[DataFrame, DataFrame]:
+    """`floored_rows` and the final balance per key (`keys` + `balance`), both from one
+    chunk-local pass; the totals come from the chunk summaries, not from the rows."""
     rows, _ = _chunked(postings, keys, order, delta, chunk)
     rows, chunks = _summaries(materialize(rows, "floored-rows"), keys, delta)
+    return _per_row(rows, chunks, keys), _totals(chunks, keys)
+
+
+def _per_row(rows: DataFrame, chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
     joined = rows.join(chunks.select(*keys, "_chunk", "_before", "_pmin"), [*keys, "_chunk"])
     through = F.least(F.col("_pmin"), F.col("_before") + F.col("_m"))
     through_prev = F.least(F.col("_pmin"), F.col("_before") + F.col("_m_prev"))

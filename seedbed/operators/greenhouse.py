@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seedbed.functions.joins import small
-from seedbed.functions.ledger import floored_rows, floored_totals, hour_chunk
+from seedbed.functions.ledger import floored_rows_and_totals, floored_totals, hour_chunk
 from seedbed.functions.text import fold_eq
 
 # Stages that hold greenhouse stock, in growth order.
@@ -84,9 +84,8 @@ def bucket_replay(p: DataFrame, chunk=None) -> DataFrame:
     """Final bucket balances from postings (location_id, stage, bucket ids, created_at, id, seq, delta)."""
     chunk = hour_chunk("created_at") if chunk is None else chunk
     named = p.where(_named(p))
-    replayed = floored_rows(named, ["location_id", "stage", *BUCKET], ORDER, "delta", chunk)
-    named_final = replayed.groupBy("location_id", "stage", *BUCKET).agg(
-        F.max_by("balance", F.struct(*ORDER)).alias("quantity"))
+    replayed, totals = floored_rows_and_totals(named, ["location_id", "stage", *BUCKET], ORDER, "delta", chunk)
+    named_final = totals.withColumnRenamed("balance", "quantity")
     spill = (replayed.where(F.col("loss") > 0)
              .select("location_id", "stage", "created_at", "id", "seq", (-F.col("loss")).alias("delta")))
     unknown_postings = (p.where(~_named(p))
