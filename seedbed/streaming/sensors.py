@@ -142,11 +142,13 @@ def start_sensor_live(spark: SparkSession, feed_path: str, devices: DataFrame, o
 def start_ingest(spark: SparkSession, feed_path: str, devices: DataFrame, out_dir: str, checkpoint: str,
                  lateness: str = DEFAULT_LATENESS, available_now: bool = True,
                  max_files_per_trigger: int | None = None):
-    """Streaming ingest: accepted readings to a day-partitioned table, rejects to quarantine.
+    """Streaming ingest: accepted readings to a day-partitioned table, rejects to quarantine with
+    their reason (`no_key` for a missing device key), and each device's latest accepted time.
 
     Each micro-batch is written under its batch id (replaced on replay); the
     readings table is partitioned by day and batch id, so a reader sees each
-    feed_id once and a restart never doubles rows.
+    feed_id once and a restart never doubles rows. `devices_last_seen` folds
+    the per-batch device times into the device table.
     """
     feed = feed_stream(spark, feed_path, max_files_per_trigger)
     classified = (ops.classify_feed(feed, devices)
@@ -156,6 +158,8 @@ def start_ingest(spark: SparkSession, feed_path: str, devices: DataFrame, out_di
     readings_path = os.path.join(out_dir, "readings")
     rejects_path = os.path.join(out_dir, "rejects")
 
+    seen_path = os.path.join(out_dir, "device_seen")
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         accepted = (batch.where(F.col("reason").isNull()).join(keys, "api_key")
@@ -164,8 +168,14 @@ def start_ingest(spark: SparkSession, feed_path: str, devices: DataFrame, out_di
                     .withColumn("day", F.to_date("recorded_at")).withColumn("batch_id", F.lit(batch_id)))
         (accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "batch_id").parquet(readings_path))
+        (batch.where(F.col("reason").isNull()).join(keys, "api_key").groupBy("device_id")
+         .agg(F.max("received_at").alias("seen_at")).withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(seen_path))
+        no_key = F.col("api_key").isNull() | (F.trim("api_key") == F.lit(""))
         (batch.where(F.col("reason").isNotNull())
-         .select("feed_id", "api_key", "temperature_text", "received_at", "reason")
+         .select("feed_id", "api_key", "temperature_text", "received_at",
+                 F.when(no_key, F.lit("no_key")).otherwise(F.col("reason")).alias("reason"))
          .withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(rejects_path))
@@ -176,6 +186,13 @@ def start_ingest(spark: SparkSession, feed_path: str, devices: DataFrame, out_di
     return writer.start()
 
 
+def devices_last_seen(spark: SparkSession, out_dir: str, devices: DataFrame) -> DataFrame:
+    """The device table with `last_seen_at` moved to each device's latest accepted reading so far."""
+    seen = (spark.read.parquet(os.path.join(out_dir, "device_seen")).groupBy("device_id")
+            .agg(F.max("seen_at").alias("recorded_at")))
+    return ops.touch_devices(devices, seen)
+
+
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     return (spark.read.parquet(os.path.join(out_dir, "readings"))
             .select("reading_id", "device_id", "location_id", "temperature", "humidity", "recorded_at"))

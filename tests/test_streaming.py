@@ -52,6 +52,8 @@ def test_ingest_restart_neither_loses_nor_doubles(spark, sf001):
     want = sensors.accepted_readings(feed, devices)
     assert got.count() == got.select("reading_id").distinct().count()
     assert _rows(got) == _rows(want)
+    seen = streaming.devices_last_seen(spark, os.path.join(run, "out"), devices)
+    assert _rows(seen) == _rows(sensors.touch_devices(devices, want))
 
 
 def test_stage_book_stream_equals_batch_replay(spark, sf001):
