@@ -384,3 +384,18 @@ def order_payments(payments: DataFrame) -> DataFrame:
                                                       F.col("method"))), asc=False).alias("payments"),
                  F.sum("amount").cast(MONEY).alias("total_paid"),
                  F.count(F.lit(1)).alias("payment_count")))
+
+
+REVENUE_BY_VARIETY_SQL = """
+WITH done AS (SELECT * FROM nursery_orders WHERE lower(rtrim(status)) = 'completed'),
+b AS (SELECT bt.variety_id, i.quantity AS q, i.total_price AS r
+      FROM order_items i JOIN done o ON o.id = i.order_id LEFT JOIN seedling_batches bt ON bt.id = i.batch_id),
+g AS (SELECT variety_id, fulfilled_quantity AS q, total_amount AS r FROM done WHERE batch_id IS NULL),
+u AS (SELECT * FROM b UNION ALL SELECT * FROM g),
+n AS (SELECT CASE WHEN v.id IS NOT NULL THEN u.variety_id END AS variety_id,
+             coalesce(v.name, 'Aniqlanmagan') AS variety_name, q, r
+      FROM u LEFT JOIN varieties v ON v.id = u.variety_id)
+SELECT row_number() OVER (ORDER BY sum(r) DESC, variety_id ASC NULLS FIRST)::INTEGER AS rank, variety_id, variety_name,
+       sum(q)::BIGINT AS sold_qty, sum(r)::DECIMAL(24,2) AS revenue
+FROM n GROUP BY variety_id, variety_name ORDER BY rank LIMIT 20
+"""

@@ -22,6 +22,7 @@ CASES = [
     (jobs.customer_value, orders.CUSTOMER_VALUE_SQL, True),
     (jobs.order_register, orders.ORDER_REGISTER_SQL, False),
     (jobs.search_orders, orders.SEARCH_ORDERS_SQL, False),
+    (jobs.revenue_by_variety, orders.REVENUE_BY_VARIETY_SQL, True),
 ]
 
 
