@@ -32,11 +32,6 @@ def small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     return F.broadcast(df) if size <= limit else df
 
 
-def lookup(df: DataFrame, key: str, value: str, key_alias: str, value_alias: str) -> DataFrame:
-    """Two-column projection of a dimension for a left join: (key -> value)."""
-    return small(df.select(F.col(key).alias(key_alias), F.col(value).alias(value_alias)))
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin a scan that has fewer input splits than the cluster has cores.
 
