@@ -156,3 +156,14 @@ def test_reversal_restores_balances_without_floor_effects(spark):
     undo = gh.reversal_rows(journal, journal.where("id = 2").select("id"), dt.datetime(2025, 2, 1), 1000)
     got = {r.stage: r.quantity for r in gh.stage_balances(journal.unionByName(undo)).collect()}
     assert got == {"cassette": 10, "grafting": 0}
+
+
+def test_books_do_not_depend_on_chunking_or_partitioning(spark, sf001):
+    journal = spark.read.parquet(f"{sf001}/greenhouse_stage_log.parquet")
+    base = sorted(map(tuple, gh.bucket_stock(journal).collect()))
+    by_day = sorted(map(tuple, gh.bucket_stock(journal.repartition(3), F.date_trunc("day", "created_at")).collect()))
+    by_minute = sorted(map(tuple, gh.bucket_stock(journal.repartition(11),
+                                                  F.date_trunc("minute", "created_at")).collect()))
+    assert base == by_day == by_minute
+    stage = sorted(map(tuple, gh.stage_balances(journal, F.date_trunc("day", "created_at")).collect()))
+    assert stage == sorted(map(tuple, gh.stage_balances(journal).collect()))
