@@ -70,3 +70,19 @@ def test_outbox_stream_equals_batch_routing(spark, sf001):
     want = quality.route_notifications(spark, sf001)
     assert got.count() == got.distinct().count()
     assert _rows(got) == _rows(want)
+
+
+def test_stage_book_stream_survives_restart(spark, sf001):
+    from pyspark.sql import Window
+    from seedbed.operators import greenhouse
+    from seedbed.streaming import books
+    journal = spark.read.parquet(f"{sf001}/greenhouse_stage_log.parquet")
+    run = tempfile.mkdtemp(prefix="book-run-")
+    # The journal arrives in two drops, in time order; the stream restarts between them.
+    ordered = journal.withColumn("_part", F.ntile(2).over(Window.orderBy("created_at", "id")))
+    for part in (1, 2):
+        ordered.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(f"{run}/in/drop={part}")
+        streaming.run_to_end(books.start_stage_book(spark, f"{run}/in/drop=*", f"{run}/book", f"{run}/ckpt"))
+    got = books.latest_versions(spark, f"{run}/book", ["location_id", "stage"])
+    want = greenhouse.stage_balances(journal)
+    assert _rows(got.select(*want.columns)) == _rows(want)
