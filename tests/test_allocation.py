@@ -123,3 +123,12 @@ def test_deliver_items_resums_headers(spark):
     got = {r.order_id: (r.fulfilled_quantity, r.shortage_quantity, r.status) for r in
            allocation.deliver_items(lines, deliveries, buckets).collect()}
     assert got == {9: (15, 0, "completed"), 8: (0, 4, "partial")}
+
+
+def test_takes_plus_unallocated_equal_need(spark, sf001):
+    from pyspark.sql import functions as F
+    takes = jobs.allocate_sale(spark, sf001).groupBy("order_id").agg(F.sum("take").alias("total"))
+    orders = spark.read.parquet(f"{sf001}/nursery_orders.parquet")
+    need = allocation.open_greenhouse_demands(orders).where("need > 0").select("order_id", "need")
+    joined = need.join(takes, "order_id", "full_outer")
+    assert joined.where("total IS NULL OR need IS NULL OR total <> need").count() == 0
