@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seedbed.session import materialize
+from seedbed.llm.storage import stored
 
 
 def local_components(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -42,10 +42,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     def summary(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    links = materialize(links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    links = stored(links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     state = summary(links)
     while state[0]:
-        links = materialize(_stars(links), "links")
+        links = stored(_stars(links), "links")
         if (after := summary(links)) == state:
             break
         state = after

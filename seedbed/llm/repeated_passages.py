@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from seedbed.functions.joins import small
 from seedbed.llm.batches import slices
 from seedbed.llm.words import mixed, shared_in_batch, window_hashes, word_hashes
-from seedbed.session import materialize
+from seedbed.llm.storage import stored
 
 WINDOW_WORDS = 20
 PHRASE_WORDS = 10
@@ -148,10 +148,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     # Whole copies of an earlier document repeat throughout; only the first one is searched.
     digests = texts.filter("text != ''").select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    copies = small(materialize(digests.join(first, "digest").filter("doc_id > first").select("doc_id").distinct(), "copies"))
+    copies = small(stored(digests.join(first, "digest").filter("doc_id > first").select("doc_id").distinct(), "copies"))
     originals = texts.join(copies, "doc_id", "left_anti")
-    phrases = materialize(recurring_phrases(originals), "phrases")
-    spans = materialize(repeated_spans(originals, phrases), "spans")
+    phrases = stored(recurring_phrases(originals), "phrases")
+    spans = stored(repeated_spans(originals, phrases), "spans")
+
+    names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -165,8 +167,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 removed.append(len(words) - int(keep.sum()))
                 kept.append(b" ".join(compress(words, keep.tolist()) if removed[-1] else words).decode())
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(kept, pa.string()) if c == "text" else batch.column(c) for c in docs.columns), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
-                [*docs.columns, "n_words", "n_removed"])
+                [*(pa.array(kept, pa.string()) if c == "text" else batch.column(c) for c in names), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
+                [*names, "n_words", "n_removed"])
 
     marked = (keyed.join(copies.select(F.col("doc_id").alias("_id"), F.lit(True).alias("_copied")), "_id", "left")
               .join(small(spans).select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans")), "_id", "left"))
