@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 # Text handled at once by a Python worker. Results never depend on it.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

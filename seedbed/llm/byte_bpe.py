@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from seedbed.llm.batches import slices
 from seedbed.llm.encoders import spelled_out, tokenizer_file
 
-CACHED_PIECES = 700_000
+CACHED_PIECES = 300_000
 SCAN_WIDTH = 128
 
 # Character classes. Some look ahead: white space at the end of a run that a visible

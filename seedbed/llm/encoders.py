@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 700_000
+CACHED_WORDS = 300_000
 PUNCTUATION = b".,;:!?"
 
 

@@ -31,7 +31,7 @@ from seedbed.llm.storage import stored
 
 WINDOW_WORDS = 20
 PHRASE_WORDS = 10
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 NO_ID = -(1 << 63)
 
 

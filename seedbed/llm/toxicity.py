@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seedbed.functions.joins import small
 from seedbed.llm.batches import slices
 
 BUCKET_BITS = 18
@@ -182,7 +183,7 @@ def train_on_labels(docs: DataFrame, labels: DataFrame) -> Classifier:
     """Learn from the documents that have a toxic label and are not held out; the highest label of a doc_id counts."""
     marks = (labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out())
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    return train(docs.select("doc_id", "text").join(marks, "doc_id"))
+    return train(docs.select("doc_id", "text").join(small(marks), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
