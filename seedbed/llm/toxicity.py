@@ -26,6 +26,8 @@ GRAMS = (3, 4, 5, 6)
 LEAST_DEVIATIONS = 5.0
 FITTED_DOCUMENTS = 20_000
 REJECTED_FROM = 0.7
+# With every feature and not just the weighted ones, a text takes a hundred times its size.
+COUNTED_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ def _label_counts(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, size + 1), np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=COUNTED_BYTES):
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
             document, bucket = presence(batch.column("text"))
             for label in (0, 1):
