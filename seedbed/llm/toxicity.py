@@ -103,22 +103,28 @@ def _ratios(having: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return np.where(np.abs(ratios) > LEAST_DEVIATIONS * deviation, ratios, 0)
 
 
-def _fit(document: np.ndarray, bucket: np.ndarray, toxic: np.ndarray, ratios: np.ndarray, steps: int = 400, decay: float = 1e-4) -> Classifier:
-    """Logistic regression on the scaled features by gradient steps with momentum; the classes weigh the same."""
-    used, column = np.unique(bucket, return_inverse=True)
-    values, weights, intercept = ratios[used][column], np.zeros(len(used)), 0.0
+def _fit(bounds: np.ndarray, buckets: np.ndarray, toxic: np.ndarray, ratios: np.ndarray, steps: int = 150, decay: float = 1e-4) -> Classifier:
+    """Logistic regression on the scaled features by gradient steps with momentum; the classes weigh the same.
+
+    Text i has buckets[bounds[i]:bounds[i + 1]]. Texts are taken in blocks, to keep memory small.
+    """
+    weights, intercept, size = np.zeros(len(ratios)), 0.0, len(ratios)
     share = np.where(toxic == 1, 0.5 / max((toxic == 1).sum(), 1), 0.5 / max((toxic == 0).sum(), 1))
-    mean, square = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
+    mean, square = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):
-        margin = np.bincount(document, values * weights[column], len(toxic)) + intercept
-        error = (1 / (1 + np.exp(-np.clip(margin, -40, 40))) - toxic) * share
-        slope = np.append(np.bincount(column, values * error[document], len(used)) + decay * weights, error.sum())
+        scaled, slope = weights * ratios, np.append(decay * weights, 0.0)
+        for start in range(0, len(toxic), 1000):
+            ends = bounds[start:start + 1001]
+            part, labels = buckets[ends[0]:ends[-1]], toxic[start:start + 1000]
+            text = np.repeat(np.arange(len(labels)), np.diff(ends))
+            margin = np.bincount(text, scaled[part], len(labels)) + intercept
+            error = (1 / (1 + np.exp(-np.clip(margin, -40, 40))) - labels) * share[start:start + 1000]
+            slope[:-1] += np.bincount(part, error[text], size) * ratios
+            slope[-1] += error.sum()
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
-        move = 0.02 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-9)
+        move = 0.04 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-9)
         weights, intercept = weights - move[:-1], intercept - move[-1]
-    out = np.zeros(1 << BUCKET_BITS)
-    out[used] = weights * ratios[used]
-    return Classifier(out, float(intercept))
+    return Classifier(weights * ratios, float(intercept))
 
 
 def train(labelled: DataFrame, fitted_documents: int = FITTED_DOCUMENTS) -> Classifier:
@@ -146,8 +152,8 @@ def train(labelled: DataFrame, fitted_documents: int = FITTED_DOCUMENTS) -> Clas
     sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
     rows = sample.mapInArrow(run, "toxic int, buckets array<int>").toArrow()
     lists = rows.column("buckets").combine_chunks()
-    document = np.repeat(np.arange(len(rows)), pc.list_value_length(lists).to_numpy())
-    return _fit(document, lists.flatten().to_numpy(), rows.column("toxic").to_numpy(), ratios)
+    bounds = np.concatenate(([0], np.cumsum(pc.list_value_length(lists).to_numpy())))
+    return _fit(bounds, lists.flatten().to_numpy(), rows.column("toxic").to_numpy(), ratios)
 
 
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
