@@ -18,68 +18,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seedbed.functions.groups import apply_per_key
+from seedbed.functions.joins import small
 
 ORDER_SCHEMA = ("chat_id string, draft_no bigint, product_id bigint, product_name string, quantity bigint, "
                 "address string, phone string, started_at timestamp_ntz, confirmed_at timestamp_ntz")
 # Replies that confirm or refuse a draft (Uzbek and English).
 CONFIRM = {"ha", "xa", "yes", "tasdiqlash", "confirm"}
 REFUSE = {"yo'q", "yoq", "no", "bekor", "cancel"}
-# The catalog travels to the tasks with the fold; it is a fixed-size dimension, checked here.
-MAX_CATALOG = 100_000
 PHONE = re.compile(r"^\+?[0-9][0-9 ()-]{6,}$")
 
 
-def _fold(products: list[tuple[int, str]]):
-    catalog = [(pid, name.strip().lower(), name) for pid, name in products if name and name.strip()]
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ts", "msg_id"], kind="mergesort")
-        out, step, draft, n = [], "idle", {}, 0
-        for m in pdf.itertuples():
-            text = "" if m.text is None or pd.isna(m.text) else str(m.text).strip()
-            low = text.lower()
-            if low == "/start":
-                n += 1
-                step, draft = "product", {"started_at": m.ts}
-                continue
-            if step == "idle":
-                continue
-            if low in REFUSE and step != "confirm":
+def _fold(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values(["ts", "msg_id"], kind="mergesort")
+    out, step, draft, n = [], "idle", {}, 0
+    for m in pdf.itertuples():
+        text = "" if m.text is None or pd.isna(m.text) else str(m.text).strip()
+        low = text.lower()
+        if low == "/start":
+            n += 1
+            step, draft = "product", {"started_at": m.ts}
+            continue
+        if step == "idle":
+            continue
+        if low in REFUSE and step != "confirm":
+            step, draft = "idle", {}
+        elif step == "product":
+            if pd.notna(m.product_id):
+                draft["product_id"], draft["product_name"] = int(m.product_id), m.product_name
+                step = "quantity"
+        elif step == "quantity":
+            if re.fullmatch(r"[0-9]+", text) and int(text) >= 1:
+                draft["quantity"] = int(text)
+                step = "address"
+        elif step == "address":
+            if text:
+                draft["address"] = text
+                step = "phone"
+        elif step == "phone":
+            if PHONE.match(text):
+                draft["phone"] = text
+                step = "confirm"
+        elif step == "confirm":
+            if low in CONFIRM:
+                out.append((m.chat_id, n, draft["product_id"], draft["product_name"], draft["quantity"],
+                            draft["address"], draft["phone"], draft["started_at"], m.ts))
+                step, draft = "idle", {}
+            elif low in REFUSE:
                 step, draft = "idle", {}
-            elif step == "product":
-                hit = next(((pid, name) for pid, key, name in catalog if low.startswith(key)), None)
-                if hit:
-                    draft["product_id"], draft["product_name"] = hit
-                    step = "quantity"
-            elif step == "quantity":
-                if re.fullmatch(r"[0-9]+", text) and int(text) >= 1:
-                    draft["quantity"] = int(text)
-                    step = "address"
-            elif step == "address":
-                if text:
-                    draft["address"] = text
-                    step = "phone"
-            elif step == "phone":
-                if PHONE.match(text):
-                    draft["phone"] = text
-                    step = "confirm"
-            elif step == "confirm":
-                if low in CONFIRM:
-                    out.append((m.chat_id, n, draft["product_id"], draft["product_name"], draft["quantity"],
-                                draft["address"], draft["phone"], draft["started_at"], m.ts))
-                    step, draft = "idle", {}
-                elif low in REFUSE:
-                    step, draft = "idle", {}
-        return pd.DataFrame(out, columns=[c.split()[0] for c in ORDER_SCHEMA.split(", ")])
-    return fold
+    return pd.DataFrame(out, columns=[c.split()[0] for c in ORDER_SCHEMA.split(", ")])
+
+
+def _plain(text: str):
+    return F.lower(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""))
+
+
+def named_products(messages: DataFrame, products: DataFrame) -> DataFrame:
+    """The product (lowest id) whose name each distinct message begins with, for those that name one."""
+    names = (products.withColumn("name_key", _plain("name")).where(F.col("name_key") != "")
+             .groupBy("name_key").agg(F.min_by(F.struct(F.col("id").alias("product_id"), F.col("name").alias("product_name")), "id").alias("product")))
+    lengths = names.agg(F.collect_set(F.length("name_key")).alias("lengths"))  # as many as the longest name has letters
+    begins = (messages.select(_plain("text").alias("plain")).where("plain != ''").distinct().crossJoin(F.broadcast(lengths))
+              .select("plain", F.explode(F.filter("lengths", lambda n: n <= F.length("plain"))).alias("n"))
+              .select("plain", F.expr("substring(plain, 1, n)").alias("name_key")))
+    return (begins.join(small(names), "name_key").groupBy("plain")
+            .agg(F.min_by("product", "product.product_id").alias("product")).select("plain", "product.*"))
 
 
 def orders_from_chats(messages: DataFrame, products: DataFrame) -> DataFrame:
     """Confirmed orders of every chat. `messages`: chat_id, msg_id, ts, text; `products`: id, name
-    (the catalog offered by the bot, in the order names are tried; a fixed-size dimension)."""
-    rows = products.select("id", "name").orderBy("id").limit(MAX_CATALOG + 1).collect()
-    if len(rows) > MAX_CATALOG:
-        raise ValueError(f"the bot catalog has more than {MAX_CATALOG} products")
-    catalog = [(int(r.id), r.name) for r in rows]
-    return apply_per_key(messages.select(F.col("chat_id").cast("string").alias("chat_id"), "msg_id", "ts", "text"),
-                         ["chat_id"], _fold(catalog), ORDER_SCHEMA)
+    (the catalog offered by the bot; the lowest id whose name a message begins with is taken)."""
+    rows = messages.select(F.col("chat_id").cast("string").alias("chat_id"), "msg_id", "ts", "text", _plain("text").alias("plain"))
+    named = rows.join(small(named_products(messages, products)), "plain", "left").drop("plain")
+    return apply_per_key(named, ["chat_id"], _fold, ORDER_SCHEMA)

@@ -139,8 +139,8 @@ def merge_catalog(target: DataFrame, incoming: DataFrame, update_cols: list[str]
 
     A match on code wins over a match on name; among several matches the
     lowest id. `incoming` carries `seq`, the 1-based row order; the latest
-    row wins an update, and an inserted row takes the highest id plus its
-    `seq`. Returns (merged table, counts of updated and inserted rows).
+    row wins an update. Of the rows with one new code the first is inserted,
+    with the highest id plus its `seq`, and the latest one's values are kept. Returns (merged table, counts of updated and inserted rows).
     Both matches are equi-joins, so no OR join condition reaches the planner.
     """
     inc = incoming.withColumnRenamed("seq", "_row")
@@ -154,8 +154,11 @@ def merge_catalog(target: DataFrame, incoming: DataFrame, update_cols: list[str]
     merged = target.join(updates, target.id == updates._match, "left").select(
         *[F.coalesce(F.col(f"_u.{c}"), F.col(c)).alias(c) if c in update_cols else F.col(c) for c in target.columns])
     top = target.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
-    fresh = (matched.where(F.col("_match").isNull()).crossJoin(F.broadcast(top))
-             .withColumn("id", F.col("_top") + F.col("_row")))
+    values = [c for c in inc.columns if c != "_row"]
+    new = (matched.where(F.col("_match").isNull())
+           .groupBy(F.coalesce("code", F.concat(F.lit("row "), F.col("_row").cast("string"))).alias("_key"))
+           .agg(F.min("_row").alias("_row"), F.max_by(F.struct(*values), "_row").alias("_last")).select("_row", "_last.*"))
+    fresh = new.crossJoin(F.broadcast(top)).withColumn("id", F.col("_top") + F.col("_row"))
     inserted = fresh.select(*[F.col(c) if c in fresh.columns else F.lit(None).cast(target.schema[c].dataType).alias(c)
                               for c in target.columns])
     counts = (updates.agg(F.count(F.lit(1)).alias("updated"))
@@ -234,7 +237,8 @@ def activity_feed(audit: DataFrame, staff: DataFrame, k: int = 30) -> DataFrame:
 
 def notification_inbox(notifications: DataFrame, k: int = 12, unread_only: bool = False) -> DataFrame:
     """Per recipient: unread first, then newest, ranks 1..k (k in 1..50), and the full unread count."""
-    k = max(1, min(50, k))
+    if not 1 <= k <= 50:
+        raise ValueError("k must lie between 1 and 50")
     n = notifications.where(~F.col("is_read")) if unread_only else notifications
     w = Window.partitionBy("recipient_user_id").orderBy(F.col("is_read").asc(), F.desc("created_at"),
                                                         F.desc("entity_id"), "type")

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from seedbed.operators import labels as ops
 from seedbed.sources.tables import load_tables, path_exists
 
-# Session setting that holds the label signing secret; without it a
-# development key is used, which is only fit for tests.
+# Session setting that holds the label signing secret.
 SECRET_CONF = "spark.seedbed.label.secret"
-DEVELOPMENT_SECRET = b"seedbed-development-label-key"
 
 
 def label_keys(spark: SparkSession) -> DataFrame:
     secret = spark.conf.get(SECRET_CONF, None)
-    return ops.signing_keys(spark, secret.encode("utf-8") if secret else DEVELOPMENT_SECRET)
+    if not secret:
+        raise ValueError(f"set {SECRET_CONF} to the secret that labels are signed with")
+    return ops.signing_keys(spark, secret.encode("utf-8"))
 
 
 def expand_units(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,13 +39,13 @@ def table_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
 def _apply_postings(key, batches, state):
     location_id, stage = key
     q, n, last = state.get if state.exists else (0, 0, None)
-    for pdf in batches:
-        pdf = pdf.sort_values(["created_at", "id", "seq"], kind="mergesort")
-        for delta in pdf["delta"].to_numpy():
-            q = max(0, q + int(delta))
-        n += len(pdf)
-        newest = pdf["created_at"].max()
-        last = newest if last is None or newest > last else last
+    # A trigger's postings of one key can come in several batches, which are not in order.
+    pdf = pd.concat(list(batches)).sort_values(["created_at", "id", "seq"], kind="mergesort")
+    for delta in pdf["delta"].to_numpy():
+        q = max(0, q + int(delta))
+    n += len(pdf)
+    newest = pdf["created_at"].max()
+    last = newest if last is None or newest > last else last
     state.update((int(q), int(n), last))
     yield pd.DataFrame({"location_id": [location_id], "stage": [stage], "quantity": [int(q)], "postings": [int(n)],
                         "last_at": [last]})

@@ -86,3 +86,18 @@ def test_stage_book_stream_survives_restart(spark, sf001):
     got = books.latest_versions(spark, f"{run}/book", ["location_id", "stage"])
     want = greenhouse.stage_balances(journal)
     assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_postings_of_several_batches_apply_in_order():
+    import pandas as pd
+    from seedbed.streaming.books import _apply_postings
+
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.value = value
+
+    late, early = (pd.DataFrame({"created_at": [pd.Timestamp(t)], "id": [i], "seq": [0], "delta": [d]})
+                   for t, i, d in (("2025-01-02", 2, -5), ("2025-01-01", 1, 8)))
+    assert next(_apply_postings((1, "ready"), iter([late, early]), State())).quantity[0] == 3

@@ -103,3 +103,10 @@ def test_backfill_transfer_status_from_flags(spark):
     assert (got[2].status, got[2].transfer_type) == ("pending_receiver", "return")
     assert got[3].status == "completed" and got[4].status == "pending_sender"
     assert got[5].status == "rejected" and got[5].was_legacy is False
+
+
+def test_merge_inserts_a_new_code_once(spark):
+    target = spark.createDataFrame([(1, "A", "apple")], "id long, code string, name string")
+    incoming = spark.createDataFrame([(1, "N", "new"), (2, "N", "newer"), (3, "A", "apple tree")], "seq long, code string, name string")
+    merged, _ = upkeep.merge_catalog(target, incoming, ["name"])
+    assert sorted(map(tuple, merged.collect())) == [(1, "A", "apple tree"), (2, "N", "newer")]
