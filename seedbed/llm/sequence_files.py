@@ -1,8 +1,8 @@
 """Token sequences of equal length in Arrow files.
 
 Each file is in Arrow's random-access (IPC file) format. Its record batches hold
-two columns of fixed-size lists: `ids`, and `mask`, which is 0 where the last
-sequence of a file is filled up. As all lists are equally long, any sequence is a
+two columns of fixed-size lists: `ids`, in 16 bits where the vocabulary allows it, and
+`mask`, one bit each, which is false where the last sequence of a file is filled up. As all lists are equally long, any sequence is a
 plain slice of a buffer, which a memory-mapped local file gives without a copy.
 Documents follow each other in order of doc_id, across sequences and files.
 """
@@ -30,10 +30,10 @@ BATCH_SEQUENCES = 128
 class SequenceWriter:
     """Writes a stream of ids as record batches of whole sequences."""
 
-    def __init__(self, uri: str, length: int):
+    def __init__(self, uri: str, length: int, vocabulary: int):
         files, path = fs.FileSystem.from_uri(uri)
         self.length, self.waiting, self.held = length, [], 0
-        self.schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+        self.schema = pa.schema([("ids", pa.list_(pa.uint16() if vocabulary <= 1 << 16 else pa.uint32(), length)), ("mask", pa.list_(pa.bool_(), length))])
         self.sink = files.open_output_stream(path)
         self.file = pa.ipc.new_file(self.sink, self.schema)
 
@@ -49,8 +49,8 @@ class SequenceWriter:
             self.waiting, self.held = [rest.copy()], len(rest)
 
     def _write(self, ids: np.ndarray, used: int) -> None:
-        columns = [pa.FixedSizeListArray.from_arrays(pa.array(values), self.length)
-                   for values in (ids, (np.arange(len(ids)) < used).astype(np.uint8))]
+        columns = [pa.FixedSizeListArray.from_arrays(pa.array(values).cast(field.type.value_type), self.length)
+                   for field, values in zip(self.schema, (ids, np.arange(len(ids)) < used))]
         self.file.write_batch(pa.RecordBatch.from_arrays(columns, schema=self.schema))
 
     def close(self) -> None:
@@ -71,11 +71,10 @@ class SequenceReader:
         self.length = self.file.schema.field("ids").type.list_size
         self.batch: tuple[int, np.ndarray] = (-1, np.empty(0, "<u4"))
 
-    def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+    def sequence(self, number: int) -> tuple[pa.Array, pa.Array]:
         """Ids and mask of one sequence, as views of the file."""
         batch = self.file.get_batch(number // BATCH_SEQUENCES)
-        at = slice(number % BATCH_SEQUENCES * self.length, (number % BATCH_SEQUENCES + 1) * self.length)
-        return tuple(batch.column(name).flatten().to_numpy()[at] for name in ("ids", "mask"))
+        return tuple(batch.column(name).flatten().slice(number % BATCH_SEQUENCES * self.length, self.length) for name in ("ids", "mask"))
 
     def ids(self, start: int, count: int) -> np.ndarray:
         """`count` ids from the file's id number `start` on."""
@@ -86,7 +85,7 @@ class SequenceReader:
             part = self.batch[1][start % size:start % size + count]
             parts.append(part)
             start, count = start + len(part), count - len(part)
-        return parts[0] if len(parts) == 1 else np.concatenate([np.empty(0, "<u4"), *parts])
+        return np.concatenate([np.empty(0, "<u4"), *parts]).astype("<u4")
 
 
 def write_documents(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2, length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -103,7 +102,7 @@ def write_documents(docs: DataFrame, tokenizer: str, folder: str, end_id: int =
         part, end = TaskContext.get().partitionId(), np.array([end_id], "<u4")
         name = f"sequences-{part:06d}-{uuid.uuid4().hex[:8]}.arrow"
         for batch in slices(batches):
-            writer = writer or SequenceWriter(f"{folder}/{name}", length)
+            writer = writer or SequenceWriter(f"{folder}/{name}", length, max(end_id + 1, encoder.tokenizer.get_vocab_size()))
             ids, bounds = encoder.encode(batch.column("text"))
             for a, b in zip(bounds[:-1], bounds[1:]):
                 writer.add(ids[a:b])

@@ -87,7 +87,8 @@ def test_sequence_files_round_trip(vocabulary, library, texts, no_texts, tmp_pat
         start += r.n_tokens
     reader = sequence_files.SequenceReader(str(tmp_path / "a" / index.first().file))
     ids, mask = reader.sequence(0)
-    assert len(ids) == len(mask) == 64 and not ids.flags.owndata
+    assert len(ids) == len(mask) == 64 and not ids.to_numpy(zero_copy_only=True).flags.owndata
+    assert ids.type.bit_width == 16 and all(mask.to_pylist())
     index = sequence_files.write_documents(no_texts, path, str(tmp_path / "b"))
     assert sequence_files.read_documents(index, str(tmp_path / "b")).count() == 0
 
