@@ -38,6 +38,12 @@ class Classifier:
     intercept: float
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, ascending; `values` gets sorted. Much faster on many integers than numpy's hashing `unique`."""
+    values.sort()
+    return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values
+
+
 def presence(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(document, bucket) once for each feature that a document has; only of `wanted` buckets, if given."""
     split = pc.ascii_split_whitespace(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
@@ -64,12 +70,12 @@ def presence(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndar
     word, bucket = word[order], bucket[order]
     starts = np.searchsorted(word, np.arange(n_words + 1))
     document = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))
-    uses = np.unique(document * max(n_words, 1) + coded.indices.to_numpy(zero_copy_only=False))
+    uses = _distinct(document * max(n_words, 1) + coded.indices.to_numpy(zero_copy_only=False))
     document, used = uses // max(n_words, 1), uses % max(n_words, 1)
     counts = starts[used + 1] - starts[used]
     ends = np.cumsum(counts)
     take = np.arange(counts.sum()) + np.repeat(starts[used] - (ends - counts), counts)
-    pairs = np.unique((np.repeat(document, counts) << BUCKET_BITS) + bucket[take])
+    pairs = _distinct((np.repeat(document, counts) << BUCKET_BITS) + bucket[take])
     return pairs >> BUCKET_BITS, pairs & ((1 << BUCKET_BITS) - 1)
 
 
