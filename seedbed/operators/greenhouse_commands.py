@@ -15,6 +15,8 @@ books for the next. Sites are independent and run in parallel.
   type) rootstock buckets largest first, then the unknown bucket; what those
   cannot give is reported as `unallocated`. Ready stage stock falls by the
   quantity.
+* `deliver`: like `sell`, but only stock that it can drain counts, so nothing
+  stays unallocated.
 """
 
 from __future__ import annotations
@@ -106,6 +108,8 @@ def _decide(book: pd.DataFrame, cmds: pd.DataFrame) -> pd.DataFrame:
         own = sorted(((q, k[3]) for k, q in bucket.items() if k[0] == "ready" and (k[1], k[2]) == (v, t) and q > 0),
                      key=lambda x: (-x[0], x[1]))
         loose = sum(q for k, q in bucket.items() if k[0] == "ready" and (k[1], k[2]) == (0, 0) and q > 0)
+        if c.kind == "deliver":
+            loose = max(0, bucket.get(("ready", 0, 0, 0), 0))
         available = sum(q for q, _ in own) + (0 if (v, t) == (0, 0) else loose)
         if qty < 1:
             outcome = "bad_quantity"
@@ -130,7 +134,7 @@ def _decide(book: pd.DataFrame, cmds: pd.DataFrame) -> pd.DataFrame:
 
 
 def apply_greenhouse_commands(stage: DataFrame, buckets: DataFrame, commands: DataFrame) -> DataFrame:
-    """Decide `move`, `sell` and `transfer_out` (a guarded debit of stage and bucket) commands in
+    """Decide `move`, `sell`, `deliver` and `transfer_out` (a guarded debit of stage and bucket) commands in
     order per site against both books.
 
     `commands`: command_id, ts, kind, location_id, quantity, from_stage,

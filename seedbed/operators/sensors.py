@@ -259,14 +259,19 @@ WHERE lower(rtrim(s.status)) = 'active'
 """
 
 
-def sensor_trend(readings: DataFrame, as_of: dt.datetime = AS_OF, days: int = 30) -> DataFrame:
-    """Daily max, min and mean temperature per site over the `days` days before `as_of`."""
+def sensor_trend(feed: DataFrame, devices: DataFrame, as_of: dt.datetime = AS_OF, days: int = 30) -> DataFrame:
+    """Daily max, min and mean temperature per site over the `days` days before `as_of`.
+
+    The dates filter the feed itself, where the scan can skip row groups: a
+    redelivered copy has the same time, so this loses no reading.
+    """
     if not 1 <= days <= 90:
         raise ValueError("days must lie in 1..90")
     end = F.lit(as_of).cast("timestamp_ntz")
     start = F.lit(as_of - dt.timedelta(days=days)).cast("timestamp_ntz")
     t = F.col("temperature")
-    return (readings.where((F.col("recorded_at") >= start) & (F.col("recorded_at") < end))
+    recent = feed.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+    return (accepted_readings(recent, devices)
             .groupBy("location_id", F.to_date("recorded_at").alias("day"))
             .agg(F.round(F.max(t), 1).cast(ROLLUP).alias("max_temp"),
                  F.round(F.min(t), 1).cast(ROLLUP).alias("min_temp"),

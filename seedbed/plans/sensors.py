@@ -55,7 +55,8 @@ def sensor_live_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.sensor_trend(_readings(spark, data_dir)[1])
+    t = load_tables(spark, data_dir)
+    return ops.sensor_trend(t.sensor_feed, t.sensor_devices)
 
 
 def sensor_hourly_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 from seedbed.operators import allocation, greenhouse
@@ -114,15 +115,34 @@ def test_fulfil_partially_batch_and_greenhouse(spark):
 
 
 def test_deliver_items_resums_headers(spark):
-    lines = spark.createDataFrame([(1, 9, 1, 5, 2, 10, 0), (2, 9, 1, 5, 2, 5, 5), (3, 8, 1, 6, 2, 4, 0)],
+    lines = spark.createDataFrame([(1, 9, 1, 5, 2, 10, 0, "new"), (2, 9, 1, 5, 2, 5, 5, "new"), (3, 8, 1, 6, 2, 4, 0, "partial"),
+                                   (4, 7, 1, 5, 2, 3, 0, "partial"), (0, 6, 1, 5, 2, 3, 0, "Cancelled")],
                                   "line_id bigint, order_id bigint, location_id bigint, variety_id bigint, "
-                                  "seedling_type_id bigint, quantity bigint, fulfilled_quantity bigint")
+                                  "seedling_type_id bigint, quantity bigint, fulfilled_quantity bigint, status string")
     buckets = spark.createDataFrame([(1, "ready", 5, 2, 1, 10)], "location_id bigint, stage string, variety_id bigint, "
                                     "seedling_type_id bigint, rootstock_type_id bigint, quantity bigint")
-    deliveries = spark.createDataFrame([(1, 10), (3, 4)], "line_id bigint, delivery bigint")
+    deliveries = spark.createDataFrame([(0, 3), (1, 10), (3, 4), (4, 3)], "line_id bigint, delivery bigint")
     got = {r.order_id: (r.fulfilled_quantity, r.shortage_quantity, r.status) for r in
            allocation.deliver_items(lines, deliveries, buckets).collect()}
-    assert got == {9: (15, 0, "completed"), 8: (0, 4, "partial")}
+    assert got == {9: (15, 0, "completed"), 8: (0, 4, "partial"), 7: (0, 3, "partial"), 6: (0, 3, "Cancelled")}
+
+
+def test_competing_orders_never_oversell(spark):
+    """Orders over shared inventory rows end as in a plain loop that serves one after another."""
+    rng = random.Random(7)
+    stock = {i: rng.choice([0, 5, 20, 60]) for i in range(1, 13)}
+    draws = [(o, o // 3, i, rng.randint(1, 15)) for o in range(1, 61) for i in rng.sample(range(1, 14), rng.randint(1, 3))]
+    left, want = dict(stock), {}
+    for order in sorted({(turn, o) for o, turn, _, _ in draws}):
+        mine = [(i, q) for o, _, i, q in draws if o == order[1]]
+        want[order[1]] = all(q <= left.get(i, 0) for i, q in mine)
+        if want[order[1]]:
+            for i, q in mine:
+                left[i] -= q
+    got = allocation.settle_draws(
+        spark.createDataFrame(draws, "order_id bigint, turn bigint, inventory_id bigint, want bigint"),
+        spark.createDataFrame(list(stock.items()), "id bigint, quantity_available bigint"))
+    assert {r.order_id: r.accepted for r in got.collect()} == want and set(want.values()) == {True, False}
 
 
 def test_takes_plus_unallocated_equal_need(spark, sf001):

@@ -29,6 +29,11 @@ def test_sensor_job_matches_sql(spark, sf001, duck001, job, sql):
     assert_same(job(spark, sf001), duck001, sql)
 
 
+def test_trend_dates_reach_the_scan(spark, sf001):
+    plan = jobs.sensor_trend(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(received_at" in plan and "LessThan(received_at" in plan
+
+
 def test_parsing_rules(spark):
     t0 = dt.datetime(2026, 1, 1, 8, 0)
     # Made-up feed rows for the test: junk, padded and out-of-range readings.
