@@ -55,11 +55,16 @@ def pivot_table(vectors: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
     return vectors.select("vec_id", "vector").mapInArrow(run, "vec_id long, vector array<long>, distances array<double>")
 
 
-def best_products(query: np.ndarray, near: np.ndarray, rows: np.ndarray, bounds: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and products of the k best rows. `near` and `bounds` are distances to the pivots."""
-    apart = np.abs(bounds - near).max(axis=1)
-    most = ((query ** 2).sum() + (rows ** 2).sum(axis=1) - apart ** 2) / 2 + 1e-3
+def best_products(query: np.ndarray, near: np.ndarray, rows: np.ndarray, squares: np.ndarray, table: np.ndarray, ids: np.ndarray,
+                  own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and products of the k best rows but those with the id `own`.
+
+    `squares` are the rows' squared lengths; `near` and `table` are distances to the pivots.
+    """
+    apart = np.abs(table - near).max(axis=1)
+    most = ((query ** 2).sum() + squares - apart ** 2) / 2 + 1e-3
     order = np.argsort(-most, kind="stable")
+    order = order[ids[order] != own]
     found, scores = np.empty(0, np.int64), np.empty(0)
     for start in range(0, len(order), STEP):
         if len(scores) == k and most[order[start]] < scores[-1]:
@@ -88,11 +93,13 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     def run(cell: pa.Table) -> pa.Table:
         asks = cell.column("asks").to_numpy()
         ids = cell.column("vec_id").to_numpy()
-        data, distances = (np.array(cell.column(c).to_pylist(), float) for c in ("vector", "distances"))
+        data, distances = (cell.column(c).combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(ids), -1)
+                           for c in ("vector", "distances"))
+        rows, table, row_ids = data[~asks], distances[~asks], ids[~asks]
+        squares = (rows ** 2).sum(axis=1)
         out = []
         for q in np.flatnonzero(asks):
-            others = ~asks & (ids != ids[q])
-            found, scores = best_products(data[q], distances[q], data[others], distances[others], ids[others], k)
+            found, scores = best_products(data[q], distances[q], rows, squares, table, row_ids, ids[q], k)
             out.append((np.full(len(found), ids[q]), found, scores.astype(np.int64)))
         columns = [np.concatenate([np.empty(0, np.int64), *c]) for c in zip(*out)] if out else [np.empty(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
