@@ -3,7 +3,8 @@
 A feature says whether a document has an n-gram (lower-cased, within a word and
 its edges, hashed to a fixed number of buckets). Features are scaled by their
 naive Bayes log-count ratio: how much oftener toxic documents have them. Those
-whose ratio is within chance get no weight. The ratios come from every labelled
+whose counts chance explains get no weight, by a likelihood ratio test, which also
+holds for features that only one label has. The ratios come from every labelled
 document; the logistic regression on top of them is fitted to a bounded sample.
 """
 
@@ -23,7 +24,10 @@ from seedbed.llm.batches import slices
 
 BUCKET_BITS = 18
 GRAMS = (3, 4, 5, 6)
-LEAST_DEVIATIONS = 5.0
+# Likelihood ratio from which a feature counts; chance reaches it once in 10,000 features.
+LEAST_EVIDENCE = 15.0
+# So many of the likeliest features count in any case: few labelled documents can't give more evidence.
+LEAST_FEATURES = 100
 FITTED_DOCUMENTS = 20_000
 REJECTED_FROM = 0.7
 # With every feature and not just the weighted ones, a text takes a hundred times its size.
@@ -101,12 +105,21 @@ def _label_counts(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return sums[:, :size], sums[:, size]
 
 
+def _evidence(having: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Likelihood ratio (G) of each feature depending on the label, against having nothing to do with it."""
+    evidence = np.zeros(having.shape[1])
+    for counts in (having, totals[:, None] - having):
+        expected = counts.sum(axis=0) * totals[:, None] / totals.sum()
+        evidence += 2 * (counts * np.log(np.where(counts > 0, counts, 1) / np.where(counts > 0, expected, 1))).sum(axis=0)
+    return evidence
+
+
 def _ratios(having: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Log-count ratios of the features; 0 where chance explains them."""
     shares = (having + 0.5) / (totals[:, None] + 1)
-    ratios = np.log(shares[1] / shares[0])
-    deviation = np.sqrt((1 / (having + 0.5)).sum(axis=0))
-    return np.where(np.abs(ratios) > LEAST_DEVIATIONS * deviation, ratios, 0)
+    evidence = _evidence(having, totals)
+    least = min(LEAST_EVIDENCE, np.partition(evidence, -LEAST_FEATURES)[-LEAST_FEATURES])
+    return np.where(evidence >= max(least, 1e-6), np.log(shares[1] / shares[0]), 0)
 
 
 def _fit(bounds: np.ndarray, buckets: np.ndarray, toxic: np.ndarray, ratios: np.ndarray, steps: int = 150, decay: float = 1e-4) -> Classifier:
