@@ -43,11 +43,12 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as f:
-            model = json.load(f)["model"]
-        suffix = model.get("end_of_word_suffix")
+            settings = json.load(f)
+        suffix = settings["model"].get("end_of_word_suffix")
         if not suffix:
             raise ValueError(f"{path}: white space is part of this tokenizer's tokens, so words can't be encoded alone")
         self.tokenizer = Tokenizer.from_file(path)
+        self.added = {token["content"].lower() for token in settings.get("added_tokens", [])}
         self.cached_words = cached_words
         self.known: dict[bytes, bytes] = {}
         self.ends = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
@@ -55,8 +56,13 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text begins there; a null or empty text has none."""
-        split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
         coded = split.flatten().dictionary_encode()
+        added = self._with_added(coded.dictionary)
+        if pc.any(added).as_py():
+            raw = pc.ascii_split_whitespace(texts).flatten()
+            coded = pc.if_else(added.take(coded.indices), raw, split.flatten()).dictionary_encode()
         words = coded.dictionary.cast(pa.large_binary()).to_pylist()
         fresh = [w for w in words if w not in self.known]
         if len(self.known) + len(fresh) > self.cached_words:
@@ -67,6 +73,13 @@ class WordEncoder:
         ids, ends = spelled_out(data, coded.indices.to_numpy(zero_copy_only=False), "<u4")
         return ids, ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
 
+    def _with_added(self, words: pa.Array) -> pa.Array:
+        """Which lower-cased words hold the string of an added token. The tokenizer finds those by their exact case."""
+        found = pa.array(np.zeros(len(words), bool))
+        for token in self.added:
+            found = pc.or_(found, pc.match_substring(words, token))
+        return found
+
     def _learn(self, fresh: list[bytes]) -> None:
         plain, tailed, other = [], [], []
         for word in fresh:

@@ -25,6 +25,7 @@ def invented_texts() -> list[tuple]:
     text = lambda n: " ".join(draw.choices(words, k=n))
     passage, base = text(60), text(200).split()
     rows = [None, "", "  \n ", "one", "One", "two words", "don't  stop!! 42 <|endoftext|>  x́", "y" * 5000, text(4000)]
+    rows += ["<|ENDOFTEXT|> a <|endoftext|>", "Some<|EndOfText|>. THE <|StartOfText|><|startoftext|>End"]
     rows += [f"{text(30)} {passage}\n{text(draw.randint(0, 30))}" for _ in range(12)]
     for _ in range(40):  # near copies of one text
         copy = list(base)
