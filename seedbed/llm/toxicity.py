@@ -147,13 +147,14 @@ def _fit(bounds: np.ndarray, buckets: np.ndarray, toxic: np.ndarray, ratios: np.
 
 
 def train(labelled: DataFrame, fitted_documents: int = FITTED_DOCUMENTS) -> Classifier:
-    """Learn from rows of text and toxic (0 or 1; others are left out).
+    """Learn from rows of doc_id, text and toxic (0 or 1; others are left out).
 
     All rows count towards the ratios. The regression is fitted to a hash sample
-    of about `fitted_documents` rows, whatever the size of the input. Without
-    rows of both labels, every document scores 0.
+    of about `fitted_documents` rows, whatever the size of the input; copies of a
+    text are drawn each by its own doc_id. Without rows of both labels, every
+    document scores 0.
     """
-    labelled = labelled.filter(F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int"))
+    labelled = labelled.filter(F.col("toxic").isin(0, 1)).select("doc_id", "text", F.col("toxic").cast("int"))
     having, totals = _label_counts(labelled)
     if not totals.all():
         return Classifier(np.zeros(1 << BUCKET_BITS), -40.0)
@@ -168,7 +169,7 @@ def train(labelled: DataFrame, fitted_documents: int = FITTED_DOCUMENTS) -> Clas
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), lists], ["toxic", "buckets"])
 
     share = min(1.0, fitted_documents / totals.sum())
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sample = labelled.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < int(share * (1 << 20)))
     rows = sample.mapInArrow(run, "toxic int, buckets array<int>").toArrow()
     lists = rows.column("buckets").combine_chunks()
     bounds = np.concatenate(([0], np.cumsum(pc.list_value_length(lists).to_numpy())))

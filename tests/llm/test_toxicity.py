@@ -31,3 +31,13 @@ def test_few_labelled_documents_suffice(spark):
     labelled = rows(6, 1, ["zorvaxiq"], 1) + rows(40, 0, [], 3)
     classifier = toxicity.train(spark.createDataFrame(labelled, "doc_id long, text string, toxic int"))
     assert [found(spark, classifier, w) for w in ("zorvaxiq", "kantor")] == [10, 0]
+
+
+def test_copies_are_sampled_like_other_texts(spark, monkeypatch):
+    fitted = []
+    fit = toxicity._fit
+    monkeypatch.setattr(toxicity, "_fit", lambda bounds, buckets, toxic, ratios: fitted.append(len(toxic)) or fit(bounds, buckets, toxic, ratios))
+    for copied in ("one text that half of the rows hold", None):
+        labelled = rows(500, 1, ["zorvaxiq"], 1) + rows(500, 0, [], 3) + [(i, copied, 0) for i in range(1000)]
+        toxicity.train(spark.createDataFrame(labelled, "doc_id long, text string, toxic int"), fitted_documents=400)
+    assert all(300 < n < 500 for n in fitted), fitted
