@@ -4,7 +4,8 @@ Each sequence has room for tokens, documents and attention cost (the sum of
 squared lengths). A piece goes where the weighted norm of what then remains free
 is smallest, among the sequences that can hold it in every respect. Pieces are
 packed in decreasing length, in pools of thousands as they stream past, so memory
-is bounded and no shuffle is needed; only the last sequences of a pool stay open.
+is bounded. Documents are dealt out by hash first: each pool then has short pieces
+to fill the gaps that long ones leave, however the table is ordered.
 """
 
 from __future__ import annotations
@@ -111,7 +112,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: Capacity = Capacit
         if pool:
             yield packed()
 
-    return (docs.select(F.col("doc_id").cast("long"), "text")
+    # In order of the hash, a task that runs again makes the same sequences.
+    return (docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("dealt"))
+            .repartition("dealt").sortWithinPartitions("dealt").select("doc_id", "text")
             .mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"))
 
 

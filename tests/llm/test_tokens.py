@@ -67,6 +67,12 @@ def test_packing_is_gapless_and_whole(vocabulary, library, texts, no_texts):
     assert packing.pack_documents(no_texts, path).count() == 0
 
 
+def test_packing_mixes_lengths_of_an_ordered_table(spark, vocabulary):
+    long, short = (spark.createDataFrame([(i, "a " * n) for i in range(60)], "doc_id long, text string") for n in (59, 39))
+    packed = packing.pack_documents(long.union(short), tokenizer_file("word_bpe_49k.json", vocabulary), packing.Capacity(tokens=100))
+    assert packed.select("sequence_id").distinct().count() < 70
+
+
 def test_best_fit_keeps_every_capacity():
     bins, _ = packing.best_fit(np.array([6, 5, 4, 3, 2]), packing.Capacity(tokens=10))
     assert len(set(bins)) == 2
