@@ -33,18 +33,27 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     return hashes[order[filled]], bounds
 
 
+class Passages:
+    """Hashes of any stretches of consecutive words; those of equal stretches are equal."""
+
+    def __init__(self, words: np.ndarray):
+        powers = np.full(len(words) + 1, STEP, np.uint64)
+        powers[0] = 1
+        powers = np.cumprod(powers, dtype=np.uint64)
+        back = np.full(len(words) + 1, BACK, np.uint64)
+        back[0] = 1
+        self.back = np.cumprod(back, dtype=np.uint64)
+        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * powers[:-1], dtype=np.uint64)))
+
+    def hashes(self, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        return mixed((self.sums[starts + sizes] - self.sums[starts]) * self.back[starts])
+
+
 def window_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of `size` consecutive words of one text, and the index of each one's first word."""
-    powers = np.full(len(words) + 1, STEP, np.uint64)
-    powers[0] = 1
-    powers = np.cumprod(powers, dtype=np.uint64)
-    back = np.full(len(words) + 1, BACK, np.uint64)
-    back[0] = 1
-    back = np.cumprod(back, dtype=np.uint64)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * powers[:-1], dtype=np.uint64)))
     inside = np.repeat(bounds[1:], np.diff(bounds))  # the end of each word's text
     starts = np.flatnonzero(np.arange(len(words)) + size <= inside)
-    return mixed((sums[starts + size] - sums[starts]) * back[starts]), starts
+    return Passages(words).hashes(starts, size), starts
 
 
 def shared_in_batch(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

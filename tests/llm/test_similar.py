@@ -86,11 +86,11 @@ def test_toxicity_on_unseen_texts(spark, no_texts):
     # Made-up labelled texts: the toxic ones hold one of two invented insults.
     draw = np.random.default_rng(5)
     words = [f"w{i}" for i in range(60)]
-    rows = [(" ".join([*draw.choice(words, 40), *(["grumblefool", "snortwit"][i % 2:][:1] if i % 4 == 0 else [])]), int(i % 4 == 0)) for i in range(1200)]
-    model = train(spark.createDataFrame(rows[:900], "text string, toxic int"))
-    scored = score(spark.createDataFrame([*rows[900:], (None, 0), ("", 0)], "text string, toxic int"), model).collect()
+    rows = [(i, " ".join([*draw.choice(words, 40), *(["grumblefool", "snortwit"][i % 2:][:1] if i % 4 == 0 else [])]), int(i % 4 == 0)) for i in range(1200)]
+    model = train(spark.createDataFrame(rows[:900], "doc_id long, text string, toxic int"))
+    scored = score(spark.createDataFrame([*rows[900:], (None, None, 0), (1, "", 0)], "doc_id long, text string, toxic int"), model).collect()
     assert all((r.toxicity >= 0.7) == (r.toxic == 1) for r in scored)
-    empty = train(no_texts.selectExpr("text", "1 as toxic"))
+    empty = train(no_texts.selectExpr("doc_id", "text", "1 as toxic"))
     assert score(no_texts, empty).count() == 0
 
 
