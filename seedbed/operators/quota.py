@@ -48,6 +48,23 @@ def segment_starts(requests: DataFrame, window_seconds: int) -> DataFrame:
     return rows.select("key", "request_id", "ts", F.coalesce("_in_chunk", "_carry").alias("segment"))
 
 
+def windows_by_first_hit(times: np.ndarray, window: int, start: int | None = None,
+                         hits: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The start of each request's window and its rank there, for ascending times of one key.
+
+    `start` and `hits` are those of a window that earlier requests opened.
+    """
+    starts, ranks = np.empty_like(times), np.empty_like(times)
+    i = 0
+    while i < len(times):
+        if start is None or times[i] >= start + window:
+            start, hits = int(times[i]), 0
+        j = int(np.searchsorted(times, start + window, side="left"))
+        starts[i:j], ranks[i:j] = start, np.arange(hits + 1, hits + 1 + j - i)
+        i, hits = j, hits + j - i
+    return starts, ranks
+
+
 def _fold(window_us: int, limit: int):
     """Fold every segment of a bundle: segments are contiguous after sorting, and a segment of
     one request (the common case) needs no search."""
@@ -61,15 +78,8 @@ def _fold(window_us: int, limit: int):
         start = t.copy()
         hit = np.ones(n, dtype=np.int64)
         for s, e in zip(bounds[:-1], bounds[1:]):
-            if e - s < 2:
-                continue
-            seg_t = t[s:e]
-            i = 0
-            while i < e - s:
-                j = int(np.searchsorted(seg_t, seg_t[i] + window_us, side="left"))
-                start[s + i:s + j] = seg_t[i]
-                hit[s + i:s + j] = np.arange(1, j - i + 1)
-                i = j
+            if e - s > 1:
+                start[s:e], hit[s:e] = windows_by_first_hit(t[s:e], window_us)
         flagged = hit > limit
         retry = np.where(flagged, np.ceil((start + window_us - t) / 1_000_000), 0).astype(np.int64)
         return pd.DataFrame({"key": pdf["key"].to_numpy(), "request_id": pdf["request_id"].to_numpy(),
@@ -85,3 +95,22 @@ def flag_over_quota(requests: DataFrame, window_seconds: int = 60, limit: int =
     n = int(segs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")) * 2
     bundled = segs.withColumn("_bundle", F.pmod(F.xxhash64("key", "segment"), F.lit(n)))
     return bundled.groupBy("_bundle").applyInPandas(_fold(window_seconds * 1_000_000, limit), OUT_SCHEMA)
+
+
+def write_requests(log: DataFrame) -> DataFrame:
+    """The requests of an access log that count against the write quota, with their client.
+
+    Reading (GET, HEAD, OPTIONS) is free. A client is the first address of `forwarded_for`, else `remote_ip`, else 'unknown'.
+    """
+    forwarded, remote = F.trim(F.split("forwarded_for", ",")[0]), F.col("remote_ip")
+    client = (F.when(F.trim("forwarded_for") != "", forwarded).when(remote != "", remote).otherwise(F.lit("unknown")))
+    return (log.where(~F.upper("method").isin("GET", "HEAD", "OPTIONS"))
+            .select(client.alias("client"), "id", "received_at"))
+
+
+def requests_over_quota(log: DataFrame, window_seconds: int = 300, limit: int = 150) -> DataFrame:
+    """Write requests beyond `limit` in their client's window, from a whole access log."""
+    requests = write_requests(log).select(F.col("client").alias("key"), F.col("id").alias("request_id"), F.col("received_at").alias("ts"))
+    return (flag_over_quota(requests, window_seconds, limit).where("flagged")
+            .select(F.col("request_id").alias("id"), F.col("key").alias("client"), "window_start",
+                    F.col("retry_after_seconds").alias("retry_after")))

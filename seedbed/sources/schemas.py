@@ -55,6 +55,17 @@ DDL = {
                             "action_type string, variety_quantity bigint, from_rootstock_type_id bigint",
     "sensor_feed": "feed_id bigint, api_key string, temperature string, humidity string, "
                    "received_at timestamp_ntz",
+    "stock_commands": "id bigint, command string, transfer_id bigint, transfer_code string, transfer_type string, "
+                      "transfer_date timestamp_ntz, batch_id bigint, location_id bigint, to_location_id bigint, "
+                      "from_stage string, to_stage string, quantity bigint, failed_quantity bigint, "
+                      "defect_quantity bigint, variety_id bigint, seedling_type_id bigint, rootstock_type_id bigint, "
+                      "from_rootstock_type_id bigint, notes string, created_by bigint, created_at timestamp_ntz",
+    "payments": "id bigint, order_id bigint, amount decimal(14,2), payment_method string, payment_date timestamp_ntz, "
+                "status string, note string, created_by bigint, created_at timestamp_ntz",
+    "api_requests": "id bigint, forwarded_for string, remote_ip string, method string, path string, "
+                    "received_at timestamp_ntz, chat_id bigint, text string",
+    "customers": "id bigint, name string, phone string, phone2 string, email string, address string, "
+                 "is_active boolean, created_by bigint, created_at timestamp_ntz",
 }
 
 # Column defaults of the nursery schema, as SQL literals. Columns not listed
@@ -73,6 +84,7 @@ DEFAULTS = {
     "order_items": {"unit_price": "0", "total_price": "0"},
     "tasks": {"status": "'open'", "priority": "'medium'"},
     "sensor_devices": {"is_active": "true"},
+    "customers": {"is_active": "true"},
 }
 
 # Tables of fixed size (dimensions). Their row counts do not grow with the
