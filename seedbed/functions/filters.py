@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seedbed.functions.joins import small
 from seedbed.functions.text import fold, fold_eq
 
 
@@ -55,9 +56,9 @@ def filter_inventory(inventory: DataFrame, f: dict, sites: DataFrame | None = No
     return out
 
 
-def filter_movements(history: DataFrame, f: dict) -> DataFrame:
-    """Approved history rows; site and stage match either end; ready, defect and sale-only flags;
-    a movement-date range unless `include_all_dates`."""
+def filter_movements(history: DataFrame, f: dict, sites: DataFrame | None = None) -> DataFrame:
+    """Approved history rows; site, site type (needs `sites`) and stage match either end; ready, defect
+    and sale-only flags; a movement-date range unless `include_all_dates`."""
     conds = [fold_eq("approval_status", "approved")]
     if f.get("location_id") is not None:
         conds.append((F.col("from_location_id") == f["location_id"]) | (F.col("to_location_id") == f["location_id"]))
@@ -72,7 +73,13 @@ def filter_movements(history: DataFrame, f: dict) -> DataFrame:
         conds.append(F.col("action_type") == "order_sale")
     if not f.get("include_all_dates"):
         conds += day_range("_moved", f.get("from"), f.get("to"))
-    return (history.withColumn("_moved", F.coalesce("stage_date", "created_at")).where(_all(conds)).drop("_moved"))
+    out = history.withColumn("_moved", F.coalesce("stage_date", "created_at")).where(_all(conds)).drop("_moved")
+    if f.get("location_type") and sites is not None:
+        typed = sites.where(fold_eq("type", f["location_type"]))
+        for end in ("from_location_id", "to_location_id"):
+            out = out.join(small(typed.select(F.col("id").alias(end), F.lit(True).alias(f"_{end}"))), end, "left")
+        out = out.where("_from_location_id OR _to_location_id").drop("_from_location_id", "_to_location_id")
+    return out
 
 
 def filter_transfers(transfers: DataFrame, f: dict) -> DataFrame:

@@ -24,7 +24,7 @@ Per-row results join the chunk summaries back on (key, chunk).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,6 +73,18 @@ def _totals(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
                     .alias("balance")))
 
 
+def floored_periods(postings: DataFrame, keys: Sequence[str], order: Sequence[str], delta: str, chunk: Column,
+                    period: Callable[[Column], Column]) -> DataFrame:
+    """Floored balance at the end of each period with postings: `keys` + `period` + `balance`.
+
+    A period is made of whole chunks; `period` gives it from the chunk's value.
+    """
+    _, chunks = _chunked(postings.select(*keys, *order, delta), keys, order, delta, chunk)
+    through = F.least(F.lit(0), "_pmin", "_cmin")
+    return (chunks.withColumn("balance", (F.col("_before") + F.col("_chunk_total") - through).cast("bigint"))
+            .groupBy(*keys, period(F.col("_chunk")).alias("period")).agg(F.max_by("balance", "_chunk").alias("balance")))
+
+
 def floored_rows(postings: DataFrame, keys: Sequence[str], order: Sequence[str], delta: str,
                  chunk: Column) -> DataFrame:
     """Every posting with `balance` after it and `loss`, the part of a debit the floor absorbed.

@@ -65,6 +65,31 @@ ORDER BY h.created_at DESC, h.id DESC LIMIT 500
 """
 
 
+def batch_timeline(history: DataFrame, batches: DataFrame, varieties: DataFrame, sites: DataFrame, staff: DataFrame) -> DataFrame:
+    """Every journal entry of each batch, numbered from the newest, with sites, creator and approver by name."""
+    newest_first = Window.partitionBy("batch_id").orderBy(F.desc("id"))
+    b = batches.select(F.col("id").alias("batch_id"), "batch_code", F.col("variety_id").alias("_variety"))
+    return (history.join(b, "batch_id").withColumn("position", F.row_number().over(newest_first).cast("bigint"))
+            .join(_names(varieties, "_variety", "variety_name"), "_variety", "left")
+            .join(_names(sites, "from_location_id", "from_site"), "from_location_id", "left")
+            .join(_names(sites, "to_location_id", "to_site"), "to_location_id", "left")
+            .join(_names(staff, "created_by", "created_by_name", "full_name"), "created_by", "left")
+            .join(_names(staff, "approved_by", "approved_by_name", "full_name"), "approved_by", "left")
+            .select("id", "batch_id", "position", "batch_code", "variety_name", "action_type", "from_site", "to_site",
+                    "previous_stage", "next_stage", "quantity", "defect_quantity", "approval_status", "created_by_name",
+                    "approved_by_name", "created_at"))
+
+
+BATCH_TIMELINE_SQL = """
+SELECT h.id, h.batch_id, row_number() OVER (PARTITION BY h.batch_id ORDER BY h.id DESC) AS position, b.batch_code,
+       v.name AS variety_name, h.action_type, f.name AS from_site, t.name AS to_site, h.previous_stage, h.next_stage,
+       h.quantity, h.defect_quantity, h.approval_status, c.full_name AS created_by_name, a.full_name AS approved_by_name, h.created_at
+FROM seedling_history h JOIN seedling_batches b ON b.id = h.batch_id LEFT JOIN varieties v ON v.id = b.variety_id
+LEFT JOIN sites f ON f.id = h.from_location_id LEFT JOIN sites t ON t.id = h.to_location_id
+LEFT JOIN staff c ON c.id = h.created_by LEFT JOIN staff a ON a.id = h.approved_by
+"""
+
+
 def write_off_history(history: DataFrame, staff: DataFrame, k: int = 50) -> DataFrame:
     """Latest k write-offs per source site, with creator and approver names."""
     w = Window.partitionBy("from_location_id").orderBy(F.desc("created_at"), F.desc("id"))

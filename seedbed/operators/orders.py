@@ -10,6 +10,8 @@ the loose collation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -386,6 +388,67 @@ def order_payments(payments: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("payment_count")))
 
 
+def _booked(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders with `booked`, the sum of all their payments, refunds included."""
+    booked = payments.groupBy(F.col("order_id").alias("id")).agg(F.sum("amount").alias("booked"))
+    return orders.join(booked, "id", "left").withColumn("booked", _money0(F.col("booked")))
+
+
+def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose stored paid amount or payment status disagrees with their payments."""
+    expected = (F.when(F.col("booked") <= 0, "unpaid").when(F.col("booked") >= F.col("total_amount"), "paid").otherwise("partial"))
+    return (_booked(orders.select("id", "total_amount", "paid_amount", "payment_status"), payments).withColumn("expected_status", expected)
+            .where((F.col("booked") != F.col("paid_amount")) | (F.col("expected_status") != fold("payment_status")))
+            .select(F.col("id").alias("order_id"), "booked", F.col("paid_amount").alias("stored"),
+                    (F.col("booked") - F.col("paid_amount")).cast(MONEY).alias("difference"), "expected_status",
+                    F.col("payment_status").alias("stored_status")))
+
+
+PAYMENT_RECONCILIATION_SQL = """
+WITH b AS (SELECT order_id, sum(amount) AS booked FROM payments GROUP BY order_id),
+o AS (SELECT id, total_amount, paid_amount, payment_status, coalesce(booked, 0)::DECIMAL(24,2) AS booked
+      FROM nursery_orders LEFT JOIN b ON order_id = id),
+e AS (SELECT *, CASE WHEN booked <= 0 THEN 'unpaid' WHEN booked >= total_amount THEN 'paid' ELSE 'partial' END AS expected FROM o)
+SELECT id AS order_id, booked, paid_amount AS stored, (booked - paid_amount)::DECIMAL(24,2) AS difference,
+       expected AS expected_status, payment_status AS stored_status
+FROM e WHERE booked <> paid_amount OR expected <> lower(rtrim(payment_status))
+"""
+
+
+def payments_without_order(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Payments booked to an order that does not exist."""
+    return payments.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_anti")
+
+
+def receivables_by_age(orders: DataFrame, payments: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """What each customer (names matched loosely) still owes for completed orders, by age, and what they overpaid."""
+    rows = _booked(orders.select("id", "customer_name", "status", "total_amount", "sold_at", "order_date", "created_at"), payments)
+    debt = F.when(fold_eq("status", "completed"), F.col("total_amount") - F.col("booked"))
+    since = F.coalesce("sold_at", "order_date", "created_at").cast("timestamp")
+    age = F.floor((F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros(since)) / F.lit(86_400_000_000))
+    rows = rows.select("customer_name", debt.alias("debt"), age.alias("age"))
+    ages = {"due_30": "age <= 30", "due_60": "age > 30 AND age <= 60", "due_90": "age > 60 AND age <= 90", "due_older": "age > 90"}
+    per_name = rows.groupBy("customer_name").agg(
+        *[F.sum(F.when(F.expr(test) & (F.col("debt") > 0), F.col("debt"))).alias(name) for name, test in ages.items()],
+        F.sum(F.when(F.col("debt") < 0, -F.col("debt"))).alias("credit"), F.count_if(F.col("debt") != 0).alias("unsettled"))
+    return (_loose_groups(per_name, "customer_name", [*ages, "credit", "unsettled"]).where("unsettled > 0")
+            .select("customer_name", *[_money0(F.col(c)).alias(c) for c in (*ages, "credit")]))
+
+
+RECEIVABLES_BY_AGE_SQL = """
+WITH b AS (SELECT order_id, sum(amount) AS booked FROM payments GROUP BY order_id),
+o AS (SELECT customer_name, total_amount - coalesce(booked, 0) AS debt, lower(rtrim(status)) = 'completed' AS done,
+             floor(date_sub('microsecond', coalesce(sold_at, order_date, created_at), TIMESTAMP '2026-07-01') / 86400000000) AS age
+      FROM nursery_orders LEFT JOIN b ON order_id = id)
+SELECT min(customer_name) AS customer_name, coalesce(sum(debt) FILTER (done AND debt > 0 AND age <= 30), 0)::DECIMAL(24,2) AS due_30,
+       coalesce(sum(debt) FILTER (done AND debt > 0 AND age BETWEEN 31 AND 60), 0)::DECIMAL(24,2) AS due_60,
+       coalesce(sum(debt) FILTER (done AND debt > 0 AND age BETWEEN 61 AND 90), 0)::DECIMAL(24,2) AS due_90,
+       coalesce(sum(debt) FILTER (done AND debt > 0 AND age > 90), 0)::DECIMAL(24,2) AS due_older,
+       coalesce(sum(-debt) FILTER (done AND debt < 0), 0)::DECIMAL(24,2) AS credit
+FROM o GROUP BY lower(strip_accents(rtrim(customer_name))) HAVING count(*) FILTER (done AND debt <> 0) > 0
+"""
+
+
 REVENUE_BY_VARIETY_SQL = """
 WITH done AS (SELECT * FROM nursery_orders WHERE lower(rtrim(status)) = 'completed'),
 b AS (SELECT bt.variety_id, i.quantity AS q, i.total_price AS r

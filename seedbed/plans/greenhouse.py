@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedbed.operators import greenhouse as gh
+from seedbed.operators import lots
 from seedbed.session import materialize
 from seedbed.sources.tables import load_tables
 
@@ -49,6 +51,15 @@ def run_reconcile(spark: SparkSession, data_dir: str, out_dir: str, fail_on_warn
     return out_dir
 
 
+def stock_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which journal entries the remaining stock came from, with ages on 1 July 2026."""
+    return lots.stock_lots(load_tables(spark, data_dir).greenhouse_stage_log, dt.datetime(2026, 7, 1))
+
+
+def stage_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lots.stage_statement(load_tables(spark, data_dir).greenhouse_stage_log)
+
+
 def stage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return gh.stage_matrix(t.sites, t.greenhouse_stage_log)

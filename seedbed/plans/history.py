@@ -23,6 +23,11 @@ def write_off_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.write_off_history(t.seedling_history, t.staff)
 
 
+def batch_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return ops.batch_timeline(t.seedling_history, t.seedling_batches, t.varieties, t.sites, t.staff)
+
+
 def history_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.history_bounds(load_tables(spark, data_dir).seedling_history)
 

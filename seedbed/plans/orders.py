@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seedbed.operators import orders as ops
 from seedbed.sources.tables import load_tables
@@ -72,3 +76,28 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_variety(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return ops.revenue_by_variety(t.order_items, t.nursery_orders, t.seedling_batches, t.varieties)
+
+
+def order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    payments = load_tables(spark, data_dir).payments
+    return ops.order_payments(payments.select("id", "order_id", "amount", F.col("payment_date").alias("paid_at"),
+                                              F.col("payment_method").alias("method")))
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return ops.payment_reconciliation(t.nursery_orders, t.payments)
+
+
+def run_payment_reconciliation(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Write the orders that disagree with their payments, and the payments without an order."""
+    t = load_tables(spark, data_dir)
+    ops.payment_reconciliation(t.nursery_orders, t.payments).write.mode("overwrite").parquet(os.path.join(out_dir, "orders"))
+    ops.payments_without_order(t.nursery_orders, t.payments).write.mode("overwrite").parquet(os.path.join(out_dir, "payments"))
+    return out_dir
+
+
+def receivables_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open debts by age on 1 July 2026."""
+    t = load_tables(spark, data_dir)
+    return ops.receivables_by_age(t.nursery_orders, t.payments, dt.datetime(2026, 7, 1))

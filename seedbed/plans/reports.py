@@ -67,3 +67,8 @@ def inventory_view(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return reports.inventory_view(t.seedling_inventory, t.seedling_batches, t.varieties, t.sites,
                                   t.seedling_history)
+
+
+def site_monthly_report(spark: SparkSession, data_dir: str, filters: dict | None = None) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return reports.site_monthly_report(t.sites, t.seedling_history, t.nursery_orders, filters)

@@ -12,6 +12,7 @@ CASES = [
     (jobs.movement_report, history.MOVEMENT_REPORT_SQL, True),
     (jobs.movement_detail, history.MOVEMENT_DETAIL_SQL, True),
     (jobs.write_off_history, history.WRITE_OFF_HISTORY_SQL, False),
+    (jobs.batch_timeline, history.BATCH_TIMELINE_SQL, False),
     (jobs.history_bounds, history.HISTORY_BOUNDS_SQL, False),
     (jobs.dedupe_history, history.DEDUPE_HISTORY_SQL, False),
 ]

@@ -19,6 +19,8 @@ CASES = [
     (jobs.revenue_monthly, orders.REVENUE_MONTHLY_SQL, True),
     (jobs.revenue_by_type, orders.REVENUE_BY_TYPE_SQL, True),
     (jobs.top_customers, orders.TOP_CUSTOMERS_SQL, True),
+    (jobs.payment_reconciliation, orders.PAYMENT_RECONCILIATION_SQL, False),
+    (jobs.receivables_by_age, orders.RECEIVABLES_BY_AGE_SQL, False),
     (jobs.customer_value, orders.CUSTOMER_VALUE_SQL, True),
     (jobs.order_register, orders.ORDER_REGISTER_SQL, False),
     (jobs.search_orders, orders.SEARCH_ORDERS_SQL, False),
