@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 300_000
+# Half of them are words met lately. When that half is full it replaces the other one, from which words come back as they are met again.
+CACHED_WORDS = 700_000
 PUNCTUATION = b".,;:!?"
 
 
@@ -51,6 +52,7 @@ class WordEncoder:
         self.added = {token["content"].lower() for token in settings.get("added_tokens", [])}
         self.cached_words = cached_words
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
         self.ends = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
@@ -64,10 +66,11 @@ class WordEncoder:
             raw = pc.ascii_split_whitespace(texts).flatten()
             coded = pc.if_else(added.take(coded.indices), raw, split.flatten()).dictionary_encode()
         words = coded.dictionary.cast(pa.large_binary()).to_pylist()
-        fresh = [w for w in words if w not in self.known]
-        if len(self.known) + len(fresh) > self.cached_words:
-            self.known.clear()
-            fresh = words
+        missing = [w for w in words if w not in self.known]
+        if len(self.known) + len(missing) > self.cached_words // 2:
+            self.earlier, self.known, missing = self.known, {}, words
+        self.known.update((w, self.earlier[w]) for w in missing if w in self.earlier)
+        fresh = [w for w in missing if w not in self.earlier]
         self._learn(fresh)
         data = [self.known[w] for w in words]
         ids, ends = spelled_out(data, coded.indices.to_numpy(zero_copy_only=False), "<u4")
