@@ -1,11 +1,9 @@
-"""Structured Streaming for the greenhouse stage book and the notification outbox.
+"""Structured Streaming for the greenhouse stock books and the notification outbox.
 
-The stage book keeps one balance per (site, stage) in the state store
-(`applyInPandasWithState`): each trigger sorts a key's new postings by
-(created_at, id, side) and applies `max(0, balance + delta)` in order.
-Postings that arrive after later ones were applied are applied on arrival;
-the batch replay (`seedbed.operators.greenhouse.stage_balances`) is the
-repair path for them.
+Both stock books live in one state per site and stage: the stage's balance, and those of
+its buckets, which are as many as the catalog has kinds of plants. Postings apply in the order in
+which they were made (`seedbed.streaming.ordered`): a debit takes its own bucket first
+and the rest from the unknown one, and nothing falls below zero.
 
 The outbox routes order events to recipients with a stream-static join
 against the (broadcast) staff audience table, drops repeated
@@ -15,53 +13,64 @@ under its batch id.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from seedbed.operators import greenhouse as gh
 from seedbed.operators import routing
 from seedbed.session import scratch_path
 from seedbed.sources.schemas import schema_of
+from seedbed.streaming.ordered import END_OF_LOG, TIME, beat, fold_in_order, timed
 from seedbed.streaming.sensors import _versioned_writer, run_to_end
 
-BOOK_SCHEMA = "location_id bigint, stage string, quantity bigint, postings bigint, last_at timestamp_ntz"
-STATE_SCHEMA = "quantity bigint, postings bigint, last_at timestamp_ntz"
+BOOK_SCHEMA = ("location_id bigint, stage string, variety_id bigint, seedling_type_id bigint, rootstock_type_id bigint, "
+               "quantity bigint, postings bigint, last_at timestamp_ntz")
+UNKNOWN = "0,0,0"
 
 
 def table_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.readStream.schema(schema_of(table)).parquet(path)
 
 
-def _apply_postings(key, batches, state):
-    location_id, stage = key
-    q, n, last = state.get if state.exists else (0, 0, None)
-    # A trigger's postings of one key can come in several batches, which are not in order.
-    pdf = pd.concat(list(batches)).sort_values(["created_at", "id", "seq"], kind="mergesort")
-    for delta in pdf["delta"].to_numpy():
-        q = max(0, q + int(delta))
-    n += len(pdf)
-    newest = pdf["created_at"].max()
-    last = newest if last is None or newest > last else last
-    state.update((int(q), int(n), last))
-    yield pd.DataFrame({"location_id": [location_id], "stage": [stage], "quantity": [int(q)], "postings": [int(n)],
-                        "last_at": [last]})
-
-
-def start_stage_book(spark: SparkSession, journal_path: str, out_dir: str, checkpoint: str,
-                     available_now: bool = True):
-    """Stream the stage journal into live stage balances (one version per key and trigger)."""
-    p = gh.postings(table_stream(spark, journal_path, "greenhouse_stage_log"))
-    book = (p.select("location_id", "stage", "created_at", "id", "seq", "delta")
-            .groupBy("location_id", "stage")
-            .applyInPandasWithState(_apply_postings, BOOK_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout))
-    writer = (book.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_versioned_writer(out_dir)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def _apply_postings(memo: dict | None, rows: pd.DataFrame) -> tuple[dict, pd.DataFrame]:
+    """Post to the stage and its buckets, and return the balances that changed; the stage's own has no bucket ids."""
+    book = memo or {"quantity": 0, "postings": 0, "buckets": {}}
+    buckets, touched = book["buckets"], set()
+    names = rows[gh.BUCKET].astype("int64").astype(str).agg(",".join, axis=1)
+    for bucket, delta in zip(names, rows["delta"].tolist()):
+        book["quantity"] = max(0, book["quantity"] + delta)
+        left = buckets.get(bucket, 0) + delta
+        buckets[bucket] = max(0, left)
+        touched.add(bucket)
+        if left < 0 and bucket != UNKNOWN:
+            buckets[UNKNOWN] = max(0, buckets.get(UNKNOWN, 0) + left)
+            touched.add(UNKNOWN)
+    book["postings"] += len(rows)
+    last = rows.iloc[-1]
+    place = {"location_id": last["location_id"], "stage": last["stage"], "last_at": np.datetime64(int(last[TIME]), "us")}
+    changed = [place | dict(zip(gh.BUCKET, map(int, b.split(",")))) | {"quantity": buckets[b]} for b in sorted(touched)]
+    out = pd.DataFrame([place | {"quantity": book["quantity"], "postings": book["postings"]}, *changed],
+                       columns=[c.split()[0] for c in BOOK_SCHEMA.split(", ")])
+    return book, out.astype({c: "Int64" for c in (*gh.BUCKET, "postings")})
+
+
+def start_stock_books(spark: SparkSession, journal_path: str, out_dir: str, checkpoint: str, beats: str | None = None,
+                      lateness: str = "1 hour", available_now: bool = True) -> StreamingQuery:
+    """Stream the stage journal into live stage and bucket balances: a new version of each one that a trigger changes.
+
+    Postings count once none made before them can arrive. Those later than `lateness` are left out; replaying the journal
+    (`seedbed.operators.greenhouse`) gives the books with them.
+    """
+    p = gh.postings(table_stream(spark, journal_path, "greenhouse_stage_log")).withColumn("site_stage", F.concat_ws("|", "location_id", "stage"))
+    book = fold_in_order(timed(p, "created_at", lateness, beats).drop("created_at"), "site_stage", ["id", "seq"], _apply_postings, BOOK_SCHEMA)
+    writer = book.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_versioned_writer(out_dir))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def latest_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
@@ -70,11 +79,19 @@ def latest_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFram
     return versions.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v", "batch_id")
 
 
+def read_stock_books(spark: SparkSession, path: str) -> DataFrame:
+    """The latest balance of each stage (without bucket ids) and of each bucket."""
+    return latest_versions(spark, path, ["location_id", "stage", *gh.BUCKET])
+
+
 def stream_stock(spark: SparkSession, journal_path: str) -> DataFrame:
-    """Run the stage-book stream over the whole journal into a fresh run folder; the final balances."""
-    run = scratch_path(spark, "stage-book")
-    run_to_end(start_stage_book(spark, journal_path, os.path.join(run, "book"), os.path.join(run, "ckpt")))
-    return latest_versions(spark, os.path.join(run, "book"), ["location_id", "stage"])
+    """Run the stock books over the whole journal, close it, and return the final balances."""
+    run = scratch_path(spark, "stock-books")
+    out, checkpoint, beats = (os.path.join(run, part) for part in ("out", "checkpoint", "beats"))
+    for sent_until in (dt.datetime(1970, 1, 1), END_OF_LOG):
+        beat(spark, beats, sent_until)
+        run_to_end(start_stock_books(spark, journal_path, out, checkpoint, beats))
+    return read_stock_books(spark, out)
 
 
 def start_outbox(spark: SparkSession, orders_path: str, staff: DataFrame, out_dir: str, checkpoint: str,

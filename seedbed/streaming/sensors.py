@@ -6,22 +6,26 @@ reading, the device table is joined as a static (broadcast) side, and
 redelivered copies are dropped with `dropDuplicatesWithinWatermark` on
 `feed_id`, whose state the watermark on `received_at` bounds.
 
-Sinks go through `foreachBatch` and write each micro-batch under its batch
-id with `overwrite` of that id only, so a batch replayed after a failure
+Roll-ups append each window once, when it is finished. Other sinks go through
+`foreachBatch` and write each micro-batch under its batch id with `overwrite` of that id only, so a batch replayed after a failure
 replaces its own output: restarts from the checkpoint neither lose nor double
 rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from seedbed.operators import sensors as ops
 from seedbed.session import scratch_path
 from seedbed.sources.schemas import schema_of
+from seedbed.streaming.ordered import END_OF_LOG, beat, timed
 
 DEFAULT_LATENESS = "1 day"
 GRAIN_10M = "10m"
@@ -36,16 +40,6 @@ def feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int
     return reader.parquet(feed_path)
 
 
-def accepted_stream(feed: DataFrame, devices: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Accepted readings of a feed stream, each feed_id once while within the allowed lateness."""
-    ok = (ops.parsed(feed).where(F.col("temperature").isNotNull())
-          .join(ops.active_keys(devices), "api_key"))
-    return (ok.withColumn("event_time", F.col("received_at").cast("timestamp"))
-            .withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["feed_id"])
-            .select(F.col("feed_id").alias("reading_id"), "device_id", "location_id", "temperature",
-                    "humidity", F.col("received_at").alias("recorded_at"), "event_time"))
-
-
 def _versioned_writer(path: str):
     """foreachBatch sink: the batch's rows under batch_id=<id>, replacing only that id on replay."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -55,34 +49,45 @@ def _versioned_writer(path: str):
     return write
 
 
-def _window_sums(readings: DataFrame, width: str, grain: str) -> DataFrame:
-    return (readings.groupBy("location_id", F.window("event_time", width).alias("w"))
-            .agg(F.sum("temperature").alias("t_sum"), F.count("temperature").alias("t_n"),
-                 F.sum("humidity").alias("h_sum"), F.count("humidity").alias("h_n"),
-                 F.count(F.lit(1)).alias("readings"))
-            .select(F.lit(grain).alias("grain"), "location_id",
-                    F.col("w.start").cast("timestamp_ntz").alias("bucket_start"),
-                    "t_sum", "t_n", "h_sum", "h_n", "readings"))
+SUMS = ("location_id bigint, bucket_start timestamp_ntz, t_sum decimal(38,2), t_n bigint, h_sum decimal(38,2), h_n bigint, "
+        "readings bigint")
+
+
+def _summed(rows: DataFrame, width: str, sums: dict) -> DataFrame:
+    """Sums per site and window. Heartbeats have no readings, so their windows drop out."""
+    measures = [sums[f.name].cast(f.dataType).alias(f.name) for f in StructType.fromDDL(SUMS).fields[2:]]
+    return (rows.groupBy("location_id", F.window("event_time", width).alias("w")).agg(*measures).where("readings > 0")
+            .select("location_id", F.col("w.start").cast("timestamp_ntz").alias("bucket_start"), *[m for m in sums]))
 
 
-def start_sensor_windows(spark: SparkSession, feed_path: str, devices: DataFrame, out_dir: str,
-                         checkpoint_dir: str, lateness: str = DEFAULT_LATENESS, available_now: bool = True,
-                         max_files_per_trigger: int | None = None) -> list:
-    """Start the 10-minute and daily roll-up streams; returns the two StreamingQuery handles.
+def start_ten_minute_sums(spark: SparkSession, feed_path: str, devices: DataFrame, out_dir: str, checkpoint_dir: str,
+                          lateness: str = DEFAULT_LATENESS, beats: str | None = None, available_now: bool = True,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append the sums of each ten-minute window once, when no reading of it can arrive any more."""
+    ok = (ops.parsed(feed_stream(spark, feed_path, max_files_per_trigger)).where(F.col("temperature").isNotNull())
+          .join(ops.active_keys(devices), "api_key"))
+    readings = timed(ok, "received_at", lateness, beats).dropDuplicatesWithinWatermark(["feed_id"])
+    sums = _summed(readings, "10 minutes", {"t_sum": F.sum("temperature"), "t_n": F.count("temperature"), "h_sum": F.sum("humidity"),
+                                            "h_n": F.count("humidity"), "readings": F.count("feed_id")})
+    return _appended(sums, out_dir, checkpoint_dir, GRAIN_10M, available_now)
+
+
+def start_daily_sums(spark: SparkSession, out_dir: str, checkpoint_dir: str, beats: str | None = None,
+                     available_now: bool = True) -> StreamingQuery:
+    """Append each finished day's sums, from the finished ten-minute windows; the feed is not read again.
 
-    Each trigger appends the new version of every window it changed (update
-    mode); `read_sensor_windows` keeps the latest version of each window.
+    Those windows arrive in order, but for the ones that finish together. A day is finished with the first window of an hour after it.
     """
-    queries = []
-    for grain, width in ((GRAIN_10M, "10 minutes"), (GRAIN_1D, "1 day")):
-        readings = accepted_stream(feed_stream(spark, feed_path, max_files_per_trigger), devices, lateness)
-        sums = _window_sums(readings, width, grain)
-        writer = (sums.writeStream.outputMode("update")
-                  .option("checkpointLocation", os.path.join(checkpoint_dir, grain))
-                  .foreachBatch(_versioned_writer(os.path.join(out_dir, grain))))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        queries.append(writer.start())
-    return queries
+    windows = spark.readStream.schema(SUMS).parquet(os.path.join(out_dir, GRAIN_10M))
+    sums = _summed(timed(windows, "bucket_start", "1 hour", beats), "1 day", {c: F.sum(c) for c in ("t_sum", "t_n", "h_sum", "h_n", "readings")})
+    return _appended(sums, out_dir, checkpoint_dir, GRAIN_1D, available_now)
+
+
+def _appended(sums: DataFrame, out_dir: str, checkpoint_dir: str, grain: str, available_now: bool) -> StreamingQuery:
+    """Write finished windows with the file sink, whose log lets readers see each one exactly once."""
+    writer = (sums.writeStream.outputMode("append").format("parquet").option("path", os.path.join(out_dir, grain))
+              .option("checkpointLocation", os.path.join(checkpoint_dir, grain)))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def _mean(total: str, n: str):
@@ -91,13 +96,10 @@ def _mean(total: str, n: str):
 
 
 def read_sensor_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest version of every window written by the roll-up streams, with rounded means."""
-    parts = [spark.read.parquet(os.path.join(out_dir, g)) for g in (GRAIN_10M, GRAIN_1D)]
-    versions = parts[0].unionByName(parts[1])
-    latest = Window.partitionBy("grain", "location_id", "bucket_start").orderBy(F.desc("batch_id"))
-    return (versions.withColumn("_v", F.row_number().over(latest)).where(F.col("_v") == 1)
-            .select("grain", "location_id", "bucket_start", _mean("t_sum", "t_n").alias("avg_temp"),
-                    _mean("h_sum", "h_n").alias("avg_humidity"), "readings"))
+    """All finished windows, with rounded means."""
+    parts = [spark.read.schema(SUMS).parquet(os.path.join(out_dir, g)).withColumn("grain", F.lit(g)) for g in (GRAIN_10M, GRAIN_1D)]
+    return parts[0].unionByName(parts[1]).select("grain", "location_id", "bucket_start", _mean("t_sum", "t_n").alias("avg_temp"),
+                                                 _mean("h_sum", "h_n").alias("avg_humidity"), "readings")
 
 
 def sensor_windows_batch(readings: DataFrame) -> DataFrame:
@@ -206,10 +208,14 @@ def run_to_end(queries) -> None:
 
 
 def stream_sensor_windows(spark: SparkSession, feed_path: str, devices: DataFrame) -> DataFrame:
-    """Run the roll-up streams over the whole feed into a fresh run folder and return the windows."""
+    """Run the roll-up streams over the whole feed, close it, and return the finished windows."""
     run = scratch_path(spark, "sensor-windows")
-    run_to_end(start_sensor_windows(spark, feed_path, devices, os.path.join(run, "out"), os.path.join(run, "ckpt")))
-    return read_sensor_windows(spark, os.path.join(run, "out"))
+    out, checkpoint, beats = (os.path.join(run, part) for part in ("out", "checkpoint", "beats"))
+    for sent_until in (dt.datetime(1970, 1, 1), END_OF_LOG):
+        beat(spark, beats, sent_until)
+        run_to_end(start_ten_minute_sums(spark, feed_path, devices, out, checkpoint, beats=beats))
+    run_to_end(start_daily_sums(spark, out, checkpoint, beats))
+    return read_sensor_windows(spark, out)
 
 
 def stream_sensor_live(spark: SparkSession, feed_path: str, devices: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -26,6 +27,31 @@ def test_windows_equal_batch(spark, sf001):
     assert _rows(got) == _rows(want)
 
 
+def test_windows_are_appended_once_when_finished(spark, sf0001, tmp_path):
+    from seedbed.streaming.ordered import END_OF_LOG, beat
+    feed = spark.read.parquet(f"{sf0001}/sensor_feed.parquet")
+    devices = spark.read.parquet(f"{sf0001}/sensor_devices.parquet")
+    run, cut = str(tmp_path), dt.datetime(2025, 9, 1)
+    beat(spark, f"{run}/beats", dt.datetime(1970, 1, 1))
+
+    def drop(part, rows):
+        rows.coalesce(1).write.parquet(f"{run}/in/drop={part}")
+        go_on()
+
+    def go_on():
+        streaming.run_to_end(streaming.start_ten_minute_sums(spark, f"{run}/in/drop=*", devices, f"{run}/out", f"{run}/ckpt", beats=f"{run}/beats"))
+        streaming.run_to_end(streaming.start_daily_sums(spark, f"{run}/out", f"{run}/ckpt", f"{run}/beats"))
+
+    drop(1, feed.where(F.col("received_at") < cut))
+    finished = _rows(streaming.read_sensor_windows(spark, f"{run}/out"))
+    drop(2, feed.where(F.col("received_at") >= cut))
+    beat(spark, f"{run}/beats", END_OF_LOG)
+    go_on()
+    got = _rows(streaming.read_sensor_windows(spark, f"{run}/out"))
+    assert finished and set(finished) < set(got)
+    assert got == _rows(streaming.sensor_windows_batch(sensors.accepted_readings(feed, devices)))
+
+
 def test_live_equals_batch(spark, sf001):
     got = jobs.stream_sensor_live(spark, sf001)
     feed = spark.read.parquet(f"{sf001}/sensor_feed.parquet")
@@ -56,12 +82,15 @@ def test_ingest_restart_neither_loses_nor_doubles(spark, sf001):
     assert _rows(seen) == _rows(sensors.touch_devices(devices, want))
 
 
-def test_stage_book_stream_equals_batch_replay(spark, sf001):
+def _equal_books(got, journal):
     from seedbed.operators import greenhouse
-    got = jobs.stream_stock(spark, sf001)
-    journal = spark.read.parquet(f"{sf001}/greenhouse_stage_log.parquet")
-    want = greenhouse.stage_balances(journal)
-    assert _rows(got.select(*want.columns)) == _rows(want)
+    stages, buckets = greenhouse.stage_balances(journal), greenhouse.bucket_stock(journal)
+    assert _rows(got.where("variety_id IS NULL").select(*stages.columns)) == _rows(stages)
+    assert _rows(got.where("variety_id IS NOT NULL AND quantity > 0").select(*buckets.columns)) == _rows(buckets)
+
+
+def test_stock_book_stream_equals_batch_replay(spark, sf001):
+    _equal_books(jobs.stream_stock(spark, sf001), spark.read.parquet(f"{sf001}/greenhouse_stage_log.parquet"))
 
 
 def test_outbox_stream_equals_batch_routing(spark, sf001):
@@ -72,32 +101,19 @@ def test_outbox_stream_equals_batch_routing(spark, sf001):
     assert _rows(got) == _rows(want)
 
 
-def test_stage_book_stream_survives_restart(spark, sf001):
+def test_stock_book_stream_survives_restart(spark, sf0001, tmp_path):
     from pyspark.sql import Window
-    from seedbed.operators import greenhouse
     from seedbed.streaming import books
-    journal = spark.read.parquet(f"{sf001}/greenhouse_stage_log.parquet")
-    run = tempfile.mkdtemp(prefix="book-run-")
-    # The journal arrives in two drops, in time order; the stream restarts between them.
-    ordered = journal.withColumn("_part", F.ntile(2).over(Window.orderBy("created_at", "id")))
+    from seedbed.streaming.ordered import END_OF_LOG, beat
+    journal = spark.read.parquet(f"{sf0001}/greenhouse_stage_log.parquet")
+    run = str(tmp_path)
+    # The journal arrives in two drops that overlap by less than an hour; the stream restarts between them.
+    late = F.make_dt_interval(mins=F.pmod(F.xxhash64("id"), F.lit(59)).cast("int"))
+    ordered = journal.withColumn("_part", F.ntile(2).over(Window.orderBy(F.col("created_at") + late, "id")))
     for part in (1, 2):
         ordered.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(f"{run}/in/drop={part}")
-        streaming.run_to_end(books.start_stage_book(spark, f"{run}/in/drop=*", f"{run}/book", f"{run}/ckpt"))
-    got = books.latest_versions(spark, f"{run}/book", ["location_id", "stage"])
-    want = greenhouse.stage_balances(journal)
-    assert _rows(got.select(*want.columns)) == _rows(want)
-
-
-def test_postings_of_several_batches_apply_in_order():
-    import pandas as pd
-    from seedbed.streaming.books import _apply_postings
-
-    class State:
-        exists = False
-
-        def update(self, value):
-            self.value = value
-
-    late, early = (pd.DataFrame({"created_at": [pd.Timestamp(t)], "id": [i], "seq": [0], "delta": [d]})
-                   for t, i, d in (("2025-01-02", 2, -5), ("2025-01-01", 1, 8)))
-    assert next(_apply_postings((1, "ready"), iter([late, early]), State())).quantity[0] == 3
+        beat(spark, f"{run}/beats", dt.datetime(1970, 1, 1))
+        streaming.run_to_end(books.start_stock_books(spark, f"{run}/in/drop=*", f"{run}/book", f"{run}/ckpt", f"{run}/beats"))
+    beat(spark, f"{run}/beats", END_OF_LOG)
+    streaming.run_to_end(books.start_stock_books(spark, f"{run}/in/drop=*", f"{run}/book", f"{run}/ckpt", f"{run}/beats"))
+    _equal_books(books.read_stock_books(spark, f"{run}/book"), journal)
