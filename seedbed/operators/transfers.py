@@ -1,20 +1,14 @@
-"""Multi-step transfers between sites, run by command batches.
+"""Transfers of greenhouse stage stock between sites, run by command batches.
 
-A batch transfer moves plants of one batch between sites: `create` (sites
-differ, the sender row holds the quantity; nothing moves) -> `sender` (the
-sender row is debited, guarded) -> `receiver` (the receiving site's row of
-the batch is credited and takes the received stage) -> `head` (completed).
-`reject` ends a transfer that is not completed; a debited sender is credited
-back. A stage transfer moves greenhouse stage stock: `create` -> `head`
-(debits the sender's stage and bucket, guarded) -> `receiver` (credits the
-receiving site, possibly another stage).
+`create` -> `head` (debits the sender's stage and bucket, guarded) -> `receiver`
+(credits the receiving site, possibly another stage).
 
 The steps of one transfer touch two sites. A run decides each site's guarded
-debits in order with the site's other commands (see `batch_stock` and
-`greenhouse_commands`); a step that needs a leg from the other site is
-accepted only when the opening transfer snapshot shows that leg done, and is
-otherwise returned as `deferred` for the next run. The status of each
-transfer is folded from its own steps (a handful per transfer).
+debits in order with the site's other commands (see `greenhouse_commands`); a
+step that needs a leg from the other site is accepted only when the opening
+transfer snapshot shows that leg done, and is otherwise returned as `deferred`
+for the next run. The status of each transfer is folded from its own steps (a
+handful per transfer). Transfers of batches are run by `stock_commands`.
 """
 
 from __future__ import annotations
@@ -24,17 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seedbed.functions.groups import apply_per_bundle
-from seedbed.operators.batch_stock import apply_batch_commands
 from seedbed.operators.greenhouse_commands import apply_greenhouse_commands
 
 # Status a step needs and the status it leaves, per transfer kind.
-BATCH_FLOW = {"create": (None, "pending_sender"), "sender": ("pending_sender", "pending_receiver"),
-              "receiver": ("pending_receiver", "pending_head"), "head": ("pending_head", "completed")}
 STAGE_FLOW = {"create": (None, "pending_head"), "head": ("pending_head", "pending_receiver"),
               "receiver": ("pending_receiver", "completed")}
 STEP_SCHEMA = "command_id bigint, transfer_id bigint, step string, outcome string, status string"
-# Steps whose stock leg lies at the other site from the one the previous leg was decided at.
-CROSS_SITE = {"batch": "receiver", "stage": "receiver"}
 
 
 def _status_fold(flow: dict, cross_site_step: str):
@@ -77,31 +66,6 @@ def _with_opening(steps: DataFrame, snapshot: DataFrame) -> DataFrame:
                       "transfer_id", "left")
 
 
-def run_batch_transfers(snapshot: DataFrame, inventory: DataFrame, steps: DataFrame) -> DataFrame:
-    """One run of batch-transfer steps against the transfer snapshot and the batch inventory.
-
-    `snapshot`: id, status, batch_id, from_inventory_id, from_location_id,
-    to_location_id, quantity, stage_on_transfer (transfers created in this run
-    come with their `create` step). `steps`: command_id, ts, transfer_id, step.
-    Guarded sender debits are decided in order per (batch, site) together.
-    """
-    t = snapshot.select(F.col("id").alias("transfer_id"), "batch_id", "from_inventory_id", "from_location_id",
-                        "to_location_id", "quantity", "stage_on_transfer")
-    s = _with_opening(steps, snapshot).join(t, "transfer_id", "left")
-    debits = s.where(F.col("step") == "sender").select(
-        "command_id", "ts", F.lit("transfer_out").alias("kind"), "batch_id",
-        F.col("from_location_id").alias("location_id"), F.col("from_inventory_id").alias("inventory_id"),
-        "quantity", F.lit(None).cast("string").alias("next_stage"), F.lit(None).cast("bigint").alias("defects"),
-        F.lit(None).cast("bigint").alias("failed"), F.lit(None).cast("bigint").alias("new_inventory_id"))
-    legs = apply_batch_commands(inventory, debits).select("command_id", F.col("outcome").alias("leg_outcome"))
-    create_ok = (F.col("from_location_id") != F.col("to_location_id")) & (F.col("quantity") >= 1)
-    s = (s.join(legs, "command_id", "left")
-         .withColumn("leg_outcome", F.when((F.col("step") == "create") & ~F.coalesce(create_ok, F.lit(False)),
-                                           F.lit("bad_transfer")).otherwise(F.col("leg_outcome"))))
-    return (s.select("command_id", "ts", "transfer_id", "step", "opening_status", "leg_outcome")
-            .transform(lambda d: apply_per_bundle(d, ["transfer_id"], _status_fold(BATCH_FLOW, "receiver"), STEP_SCHEMA)))
-
-
 def run_stage_transfers(snapshot: DataFrame, stage: DataFrame, buckets: DataFrame, steps: DataFrame) -> DataFrame:
     """One run of stage-transfer steps; the head's debit is decided in order per site with the books.
 
@@ -131,17 +95,3 @@ def snapshot_after(snapshot: DataFrame, decisions: DataFrame) -> DataFrame:
     last = decisions.groupBy("transfer_id").agg(F.max_by("status", "command_id").alias("_status"))
     return (snapshot.join(last, snapshot.id == last.transfer_id, "left")
             .withColumn("status", F.coalesce("_status", "status")).drop("_status", "transfer_id"))
-
-
-def batch_receipt_commands(decisions: DataFrame, snapshot: DataFrame, first_inventory_id: int) -> DataFrame:
-    """Inventory commands crediting the receiving site for accepted `receiver` steps (apply with
-    `batch_stock.apply_batch_commands`)."""
-    t = snapshot.select(F.col("id").alias("transfer_id"), "batch_id", "to_location_id", "quantity",
-                        "stage_on_transfer")
-    return (decisions.where((F.col("step") == "receiver") & (F.col("outcome") == "accepted")).join(t, "transfer_id")
-            .select("command_id", F.current_timestamp().cast("timestamp_ntz").alias("ts"),
-                    F.lit("transfer_in").alias("kind"), "batch_id", F.col("to_location_id").alias("location_id"),
-                    F.lit(None).cast("bigint").alias("inventory_id"), "quantity",
-                    F.col("stage_on_transfer").alias("next_stage"), F.lit(None).cast("bigint").alias("defects"),
-                    F.lit(None).cast("bigint").alias("failed"),
-                    (F.lit(first_inventory_id) + F.col("transfer_id")).alias("new_inventory_id")))

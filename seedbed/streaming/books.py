@@ -6,15 +6,14 @@ which they were made (`seedbed.streaming.ordered`): a debit takes its own bucket
 and the rest from the unknown one, and nothing falls below zero.
 
 The outbox routes order events to recipients with a stream-static join
-against the (broadcast) staff audience table, drops repeated
-(event, recipient) pairs within the watermark, and appends each trigger
-under its batch id.
+against the staff audience table, and takes in what it doesn't hold yet.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -22,16 +21,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seedbed.functions.joins import small
 from seedbed.operators import greenhouse as gh
 from seedbed.operators import routing
 from seedbed.session import scratch_path
 from seedbed.sources.schemas import schema_of
+from seedbed.sources.tables import path_exists
 from seedbed.streaming.ordered import END_OF_LOG, TIME, beat, fold_in_order, timed
 from seedbed.streaming.sensors import _versioned_writer, run_to_end
 
 BOOK_SCHEMA = ("location_id bigint, stage string, variety_id bigint, seedling_type_id bigint, rootstock_type_id bigint, "
                "quantity bigint, postings bigint, last_at timestamp_ntz")
 UNKNOWN = "0,0,0"
+OUTBOX = "order_id bigint, event string, user_id bigint, event_time timestamp_ntz"
 
 
 def table_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -94,30 +96,43 @@ def stream_stock(spark: SparkSession, journal_path: str) -> DataFrame:
     return read_stock_books(spark, out)
 
 
+def _new_messages(path: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink: rows whose order, event and recipient the outbox doesn't hold yet, however old they are.
+
+    The outbox is partitioned by the month of the order, so a trigger reads only the months that its orders come from.
+    A batch that is run again after a failure replaces its own rows.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, key = batch.sparkSession, ["order_month", "order_id", "event", "user_id"]
+        rows = batch.dropDuplicates(key)
+        if path_exists(spark, path):
+            sent = spark.read.schema(f"{OUTBOX}, order_month date, batch_id bigint").parquet(path).where(F.col("batch_id") != batch_id)
+            rows = rows.join(sent.select(key), key, "left_anti")
+        (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("order_month", "batch_id").parquet(path))
+    return write
+
+
 def start_outbox(spark: SparkSession, orders_path: str, staff: DataFrame, out_dir: str, checkpoint: str,
-                 lateness: str = "1 day", available_now: bool = True):
-    """Stream order rows into notification outbox rows, once per (event, recipient)."""
-    orders = table_stream(spark, orders_path, "nursery_orders")
-    timed = _events_with_time(orders).withWatermark("event_time", lateness)
+                 available_now: bool = True) -> StreamingQuery:
+    """Stream order rows into notification outbox rows, once per order, event and recipient."""
+    events = _events_with_time(table_stream(spark, orders_path, "nursery_orders"))
     audience = F.explode(F.array(F.lit("all"), F.concat(F.lit("site:"), F.col("location_id").cast("string"))))
-    fan = (timed.withColumn("audience", audience)
-           .join(F.broadcast(routing.recipients(staff)), "audience")
+    fan = (events.withColumn("audience", audience).join(small(routing.recipients(staff)), "audience")
            .where(~(F.col("skip_actor") & F.coalesce(F.col("user_id") == F.col("actor"), F.lit(False))))
-           .dropDuplicatesWithinWatermark(["order_id", "event", "user_id"])
-           .select("order_id", "event", "user_id", "event_time"))
-    writer = (fan.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_versioned_writer(out_dir)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+           .select("order_id", "event", "user_id", "event_time", "order_month"))
+    writer = fan.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_new_messages(out_dir))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def _events_with_time(orders: DataFrame) -> DataFrame:
     created = orders.select(F.col("id").alias("order_id"), F.lit("order_created").alias("event"),
                             F.col("created_by").alias("actor"), "location_id", F.lit(False).alias("skip_actor"),
-                            F.col("created_at").cast("timestamp").alias("event_time"))
+                            F.col("created_at").alias("event_time"), F.trunc("created_at", "month").alias("order_month"))
     sold = (orders.where(F.lower(F.rtrim("status")) == "completed")
             .select(F.col("id").alias("order_id"), F.lit("order_sold").alias("event"),
                     F.col("sold_by").alias("actor"), "location_id", F.lit(True).alias("skip_actor"),
-                    F.coalesce("sold_at", "created_at").cast("timestamp").alias("event_time")))
+                    F.coalesce("sold_at", "created_at").alias("event_time"), F.trunc("created_at", "month").alias("order_month")))
     return created.unionByName(sold)
 
 

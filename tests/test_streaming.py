@@ -101,6 +101,22 @@ def test_outbox_stream_equals_batch_routing(spark, sf001):
     assert _rows(got) == _rows(want)
 
 
+def test_outbox_takes_old_events_once(spark, sf0001, tmp_path):
+    from seedbed.plans import quality
+    from seedbed.streaming import books
+    orders = spark.read.parquet(f"{sf0001}/nursery_orders.parquet")
+    staff = spark.read.parquet(f"{sf0001}/staff.parquet")
+    run = str(tmp_path)
+    # The newest orders arrive first; some of them come again with the old ones.
+    cut = dt.datetime(2026, 1, 1)
+    for part, rows in enumerate((orders.where(F.col("created_at") >= cut), orders.where((F.col("created_at") < cut) | (F.col("id") % 3 == 0)))):
+        rows.coalesce(1).write.parquet(f"{run}/in/drop={part}")
+        streaming.run_to_end(books.start_outbox(spark, f"{run}/in/drop=*", staff, f"{run}/outbox", f"{run}/ckpt"))
+    got = spark.read.parquet(f"{run}/outbox")
+    want = quality.route_notifications(spark, sf0001)
+    assert _rows(got.select(*want.columns)) == _rows(want)
+
+
 def test_stock_book_stream_survives_restart(spark, sf0001, tmp_path):
     from pyspark.sql import Window
     from seedbed.streaming import books

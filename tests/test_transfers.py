@@ -1,4 +1,4 @@
-"""Transfer runs: step order, guarded sender debit and deferral of the receiving step."""
+"""Stage transfer runs: step order, guarded sender debit and deferral of the receiving step."""
 
 from __future__ import annotations
 
@@ -7,25 +7,22 @@ import datetime as dt
 from seedbed.operators import transfers
 
 T0 = dt.datetime(2026, 1, 1)
-SNAP = ("id bigint, status string, batch_id bigint, from_inventory_id bigint, from_location_id bigint, "
-        "to_location_id bigint, quantity bigint, stage_on_transfer string")
+SNAP = ("id bigint, status string, from_location_id bigint, to_location_id bigint, from_stage string, to_stage string, quantity bigint, "
+        "variety_id bigint, seedling_type_id bigint, rootstock_type_id bigint")
 STEPS = "command_id bigint, ts timestamp_ntz, transfer_id bigint, step string"
 
 
 def test_two_runs(spark):
-    inventory = spark.createDataFrame([(10, 7, 1, "ready", 8, 0)], "id bigint, batch_id bigint, location_id bigint, "
-                                      "current_stage string, quantity_available bigint, defect_quantity bigint")
-    snap = spark.createDataFrame([(1, None, 7, 10, 1, 2, 5, "ready"), (2, None, 7, 10, 1, 2, 5, "ready"),
-                                  (3, None, 7, 10, 1, 1, 5, "ready")], SNAP)
-    steps = spark.createDataFrame([(11, T0, 1, "create"), (12, T0, 1, "sender"), (13, T0, 1, "receiver"),
-                                   (21, T0, 2, "create"), (22, T0 + dt.timedelta(1), 2, "sender"),
-                                   (31, T0, 3, "create"), (32, T0, 3, "sender")], STEPS)
-    run1 = {r.command_id: (r.outcome, r.status) for r in transfers.run_batch_transfers(snap, inventory, steps).collect()}
+    stage = spark.createDataFrame([(1, "ready", 8)], "location_id bigint, stage string, quantity bigint")
+    buckets = spark.createDataFrame([(1, "ready", 5, 2, 0, 8)], "location_id bigint, stage string, variety_id bigint, seedling_type_id bigint, "
+                                    "rootstock_type_id bigint, quantity bigint")
+    snap = spark.createDataFrame([(n, None, 1, to, "ready", "ready", 5, 5, 2, None) for n, to in ((1, 2), (2, 2), (3, 1))], SNAP)
+    steps = spark.createDataFrame([(11, T0, 1, "create"), (12, T0, 1, "head"), (13, T0, 1, "receiver"), (21, T0, 2, "create"),
+                                   (22, T0 + dt.timedelta(1), 2, "head"), (31, T0, 3, "create")], STEPS)
+    decided = transfers.run_stage_transfers(snap, stage, buckets, steps)
+    run1 = {r.command_id: (r.outcome, r.status) for r in decided.collect()}
     assert run1[12] == ("accepted", "pending_receiver") and run1[13] == ("deferred", "pending_receiver")
-    assert run1[22] == ("insufficient_stock", "pending_sender")
-    assert run1[31] == ("bad_transfer", None) and run1[32] == ("wrong_status", None)
-    snap2 = transfers.snapshot_after(snap, transfers.run_batch_transfers(snap, inventory, steps))
-    steps2 = spark.createDataFrame([(14, T0, 1, "receiver"), (15, T0 + dt.timedelta(1), 1, "head"),
-                                    (23, T0, 2, "reject")], STEPS)
-    run2 = {r.command_id: (r.outcome, r.status) for r in transfers.run_batch_transfers(snap2, inventory, steps2).collect()}
-    assert run2 == {14: ("accepted", "pending_head"), 15: ("accepted", "completed"), 23: ("accepted", "rejected")}
+    assert run1[22][0].startswith("insufficient") and run1[31] == ("bad_transfer", None)
+    steps2 = spark.createDataFrame([(14, T0, 1, "receiver")], STEPS)
+    run2 = transfers.run_stage_transfers(transfers.snapshot_after(snap, decided), stage, buckets, steps2).collect()
+    assert [(r.outcome, r.status) for r in run2] == [("accepted", "completed")]
