@@ -7,13 +7,13 @@ repeating window covers are removed.
 1. Each window contains shorter phrases. The one with the smallest hash stands for it,
    so equal windows choose the same phrase, and one word in six begins such a phrase.
    Phrases that several places choose recur; their words are read where they occur first.
-2. Documents are dealt into shards of a few megabytes. The recurring phrases that a shard may
+2. Documents are dealt into shards of about a megabyte. The recurring phrases that a shard may
    hold are compiled into its Aho-Corasick automaton, and the shard's documents stream past
    it. The automaton finds every place where a phrase stands word for word.
 3. Only windows around these places can repeat. Comparing their hashes across
    all documents tells which ones start earlier elsewhere.
 
-Nothing that grows with the corpus is broadcast, and a shard's size bounds its automaton.
+Nothing that grows with the corpus is broadcast, and an automaton's size is bounded.
 """
 
 from __future__ import annotations
@@ -34,7 +34,9 @@ from seedbed.llm.storage import stored
 
 WINDOW_WORDS = 20
 PHRASE_WORDS = 10
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
+# Phrases compiled into one automaton, which takes some 60 MB. A very long document has several.
+PHRASES_AT_ONCE = 25_000
 NO_ID = -(1 << 63)
 LONGEST = (1 << 31) - 1
 
@@ -112,13 +114,16 @@ def spelled(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 def occurrences(texts: list[str], phrases: list[str]) -> Iterator[np.ndarray]:
     """For each text, the words at which any of the phrases begins. A single space precedes and follows each word."""
-    automaton = ahocorasick.Automaton()
-    for phrase in phrases:
-        automaton.add_word(f" {phrase} ", len(phrase) + 2)
-    automaton.make_automaton()
-    for text in texts:
+    places: list[list[int]] = [[] for _ in texts]
+    for start in range(0, len(phrases), PHRASES_AT_ONCE):
+        automaton = ahocorasick.Automaton()
+        for phrase in phrases[start:start + PHRASES_AT_ONCE]:
+            automaton.add_word(f" {phrase} ", len(phrase) + 2)
+        automaton.make_automaton()
+        for found, text in zip(places, texts):
+            found += [end + 1 - length for end, length in automaton.iter(text)]
+    for found, text in zip(places, texts):
         spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == ord(" "))
-        found = [end + 1 - length for end, length in automaton.iter(text)]
         yield np.searchsorted(spaces, np.array(found, np.int64))
 
 
