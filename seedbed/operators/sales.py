@@ -135,10 +135,11 @@ def confirm_handover(orders: DataFrame, commands: DataFrame) -> DataFrame:
                     outcome.alias("outcome"))
 
 
-def resolve_catalog(rows: DataFrame, varieties: DataFrame) -> DataFrame:
-    """Resolve receipt rows to a valid (type, variety).
+def resolve_catalog(rows: DataFrame, varieties: DataFrame, type_from_variety: bool = False) -> DataFrame:
+    """Resolve receipt or order rows to a valid (type, variety).
 
-    A missing type is the unknown type; a variety must belong to the type;
+    A missing type is that of the variety where `type_from_variety` is set, as for
+    orders, else the unknown type; a variety must belong to the type;
     a missing or foreign variety becomes the type's unknown variety, else the
     type's lowest-id variety, else a new `UNKNOWN-VARIETY-<type>` to create
     (`variety_id` NULL, `create_code` set).
@@ -147,8 +148,9 @@ def resolve_catalog(rows: DataFrame, varieties: DataFrame) -> DataFrame:
     per_type = varieties.groupBy(F.col("seedling_type_id").alias("_type")).agg(
         F.min(F.when(F.col("code").startswith(UNKNOWN_VARIETY_PREFIX), F.col("id"))).alias("_unknown"),
         F.min("id").alias("_lowest"))
-    r = (rows.withColumn("_type", F.coalesce("seedling_type_id", F.lit(UNKNOWN_TYPE)).cast("bigint"))
-         .join(small(v), F.col("variety_id") == F.col("_vid"), "left")
+    given = ["seedling_type_id", *(["_vtype"] if type_from_variety else [])]
+    r = (rows.join(small(v), F.col("variety_id") == F.col("_vid"), "left")
+         .withColumn("_type", F.coalesce(*given, F.lit(UNKNOWN_TYPE)).cast("bigint"))
          .join(small(per_type), "_type", "left"))
     fits = F.col("_vid").isNotNull() & (F.col("_vtype") == F.col("_type"))
     variety = F.when(fits, F.col("variety_id")).otherwise(F.coalesce("_unknown", "_lowest"))

@@ -125,13 +125,44 @@ def approve_history(history: DataFrame, approvals: DataFrame) -> DataFrame:
 
 
 def payment_status_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """Latest payment status per order; `unpaid` zeroes the paid amount."""
-    last = changes.groupBy("order_id").agg(F.max_by("payment_status", "ts").alias("_ps"))
+    """Latest payment status and paid amount per order from (order_id, payment_status, paid_amount, ts).
+
+    `unpaid` zeroes the amount, and so does a missing one. Statuses other than unpaid, partial and paid are refused.
+    """
+    known = changes.where(F.col("payment_status").isin("unpaid", "partial", "paid"))
+    last = known.groupBy("order_id").agg(F.max(F.struct("ts", "payment_status", "paid_amount")).alias("_c"))
     o = orders.join(last, orders.id == last.order_id, "left")
-    ps = F.coalesce("_ps", "payment_status")
-    paid = F.when(F.col("_ps") == "unpaid", F.lit(0).cast("decimal(14,2)")).otherwise(F.col("paid_amount"))
-    return o.select(*[ps.alias(c) if c == "payment_status" else paid.alias(c) if c == "paid_amount" else F.col(c)
-                      for c in orders.columns])
+    changed, amount = F.col("_c").isNotNull(), F.coalesce("_c.paid_amount", F.lit(0))
+    amount = F.when(F.col("_c.payment_status") == "unpaid", F.lit(0)).otherwise(amount).cast("decimal(14,2)")
+    swap = {"payment_status": F.col("_c.payment_status"), "paid_amount": amount}
+    return o.select(*[F.when(changed, swap[c]).otherwise(F.col(c)).alias(c) if c in swap else F.col(c) for c in orders.columns])
+
+
+def read_notices(notices: DataFrame, reads: DataFrame) -> DataFrame:
+    """Notices with is_read and read_at set by the earliest command of their recipient that covers them.
+
+    `reads` has recipient_user_id, type, entity_id and ts. Without an entity_id a command covers all notices that
+    its recipient has by then. Notices that were read before stay as they are. Days are settled apart, so that a
+    recipient of very many notices is spread over many tasks.
+    """
+    who = "recipient_user_id"
+    one = reads.where("entity_id is not null").groupBy(who, "type", "entity_id").agg(F.min("ts").alias("_one"))
+    every = reads.where("entity_id is null").select(who, F.col("ts").alias("_at"), F.col("ts").alias("_all"))
+    sent = F.coalesce("created_at", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"))
+    rows = (notices.withColumn("_at", sent).withColumn("_notice", F.lit(True)).unionByName(every, allowMissingColumns=True)
+            .withColumn("_day", F.to_date("_at")))
+    # Latest first, so that each frame grows by a row and its least time is the next command.
+    same_day = Window.partitionBy(who, "_day").orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    later_days = Window.partitionBy(who).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (rows.groupBy(who, "_day").agg(F.min("_all").alias("_first"))
+            .select(who, "_day", F.min("_first").over(later_days).alias("_later")))
+    rows = (rows.withColumn("_next", F.min("_all").over(same_day)).where("_notice")
+            .join(days, [who, "_day"], "left").join(one, [who, "type", "entity_id"], "left"))
+    was_read = F.coalesce("is_read", F.lit(False))
+    read_at = F.least("_one", F.coalesce("_next", "_later"))
+    before = F.col("read_at") if "read_at" in notices.columns else F.lit(None).cast("timestamp_ntz")
+    return rows.select(*[c for c in notices.columns if c not in ("is_read", "read_at")],
+                       (was_read | read_at.isNotNull()).alias("is_read"), F.when(was_read, before).otherwise(read_at).alias("read_at"))
 
 
 def merge_catalog(target: DataFrame, incoming: DataFrame, update_cols: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -200,18 +231,20 @@ def deleted_counts(before, after: dict[str, DataFrame]) -> DataFrame:
 # --- listings ------------------------------------------------------------------
 
 def registers(devices: DataFrame, varieties: DataFrame, sites: DataFrame) -> DataFrame:
-    """Labelled listings: sensor devices (by site, then code) and varieties (by type, then name)."""
+    """Labelled listings: sensor devices (by site, then code) and varieties (by type, then name).
+
+    `group_id` is the site or the type.
+    """
     names = small(sites.select(F.col("id").alias("location_id"), F.col("name").alias("location_name")))
     dev = (devices.join(names, "location_id", "left")
            .select(F.lit("devices").alias("register"), "id", F.col("device_code").alias("label"),
                    F.concat_ws(" / ", F.col("location_name"), F.col("label"),
                                F.when(F.col("is_active"), F.lit("active")).otherwise(F.lit("inactive")))
-                   .alias("detail"),
-                   F.row_number().over(Window.orderBy("location_id", "device_code", "id")).alias("position")))
+                   .alias("detail"), F.col("location_id").alias("group_id")))
     var = varieties.select(F.lit("varieties").alias("register"), "id", F.col("name").alias("label"),
                            F.concat_ws(" / ", F.col("code"), F.col("seedling_type_id").cast("string")).alias("detail"),
-                           F.row_number().over(Window.orderBy("seedling_type_id", "name", "id")).alias("position"))
-    return dev.unionByName(var)
+                           F.col("seedling_type_id").alias("group_id"))
+    return dev.unionByName(var).orderBy("register", "group_id", "label", "id")
 
 
 def task_board(tasks: DataFrame, staff: DataFrame, k: int = 200) -> DataFrame:
@@ -320,9 +353,8 @@ def active_sessions(sessions: DataFrame, staff: DataFrame, as_of: dt.datetime) -
 
 def storefront(products: DataFrame) -> DataFrame:
     """Active products by display order, then id descending."""
-    return (products.where(F.col("is_active"))
-            .withColumn("position", F.row_number().over(Window.orderBy("display_order", F.desc("id"))))
-            .select("position", "id", "name", "price", "description", "contact_phone"))
+    return (products.where(F.col("is_active")).orderBy("display_order", F.desc("id"))
+            .select("display_order", "id", "name", "price", "description", "contact_phone"))
 
 
 def route_subscribers(events: DataFrame, subscribers: DataFrame, admin_chat: str | None = None) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from seedbed.operators import upkeep
 from seedbed.plans import upkeep as jobs
+from seedbed.sources.tables import load_tables
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -110,3 +112,49 @@ def test_merge_inserts_a_new_code_once(spark):
     incoming = spark.createDataFrame([(1, "N", "new"), (2, "N", "newer"), (3, "A", "apple tree")], "seq long, code string, name string")
     merged, _ = upkeep.merge_catalog(target, incoming, ["name"])
     assert sorted(map(tuple, merged.collect())) == [(1, "A", "apple tree"), (2, "N", "newer")]
+
+
+def test_journal_entries_are_decided_once(spark):
+    history = spark.createDataFrame([(1, "pending", None, None, None), (2, "approved", 5, T0, "old"), (3, "pending", None, None, None)],
+                                    "id long, approval_status string, approved_by long, approved_at timestamp_ntz, approval_note string")
+    day = dt.timedelta(days=1)
+    decisions = spark.createDataFrame([(1, "rejected", 7, T0 + day, "late"), (1, "approved", 8, T0, "first"), (2, "rejected", 7, T0, "no")],
+                                      "history_id long, decision string, actor long, ts timestamp_ntz, note string")
+    assert sorted(map(tuple, upkeep.approve_history(history, decisions).collect())) == [
+        (1, "approved", 8, T0, "first"), (2, "approved", 5, T0, "old"), (3, "pending", None, None, None)]
+
+
+def test_payment_status_sets_the_amount(spark):
+    orders = spark.createDataFrame([(i, "partial", 5) for i in range(1, 6)], "id long, payment_status string, paid_amount int")
+    changes = spark.createDataFrame([(1, "unpaid", 9, T0), (2, "paid", 80, T0), (2, "paid", 70, T0 - dt.timedelta(1)), (3, "paid", None, T0),
+                                     (4, "lost", 3, T0)], "order_id long, payment_status string, paid_amount int, ts timestamp_ntz")
+    got = sorted((r.id, r.payment_status, int(r.paid_amount)) for r in upkeep.payment_status_changes(orders, changes).collect())
+    assert got == [(1, "unpaid", 0), (2, "paid", 80), (3, "paid", 0), (4, "partial", 5), (5, "partial", 5)]
+
+
+def test_notices_are_read_by_the_first_command_that_covers_them(spark):
+    draw = random.Random(2)
+    hour = lambda: T0 + dt.timedelta(hours=draw.randrange(240))
+    notices = [(draw.randrange(4), draw.choice("ab"), i, draw.random() < 0.1, hour() if i % 17 else None) for i in range(300)]
+    reads = [(draw.randrange(3), None, None, hour()) for _ in range(15)]
+    reads += [(n[0] if n[2] % 2 else 9, n[1], n[2], hour()) for n in draw.sample(notices, 80)]
+    want = {}
+    for who, kind, entity, was_read, sent in notices:
+        times = [ts for w, k, e, ts in reads if w == who and ((k, e) == (kind, entity) or (e is None and (sent is None or ts >= sent)))]
+        want[entity] = (was_read or bool(times), None if was_read else min(times, default=None))
+    out = upkeep.read_notices(
+        spark.createDataFrame(notices, "recipient_user_id long, type string, entity_id long, is_read boolean, created_at timestamp_ntz"),
+        spark.createDataFrame(reads, "recipient_user_id long, type string, entity_id long, ts timestamp_ntz"))
+    assert {r.entity_id: (r.is_read, r.read_at) for r in out.collect()} == want
+
+
+def test_storefront_and_registers_are_in_order(spark, sf0001):
+    products = spark.createDataFrame([(1, "a", 2, True), (2, "b", 1, True), (3, "c", 1, True), (4, "d", 0, False)],
+                                     "id long, name string, display_order int, is_active boolean")
+    products = products.selectExpr("*", "1.5 as price", "'' as description", "'' as contact_phone")
+    assert [r.id for r in upkeep.storefront(products).collect()] == [3, 2, 1]
+    rows = jobs.registers(spark, sf0001).collect()
+    tables = load_tables(spark, sf0001)
+    assert len(rows) == tables.sensor_devices.count() + tables.varieties.count()
+    keys = [(r.register, r.group_id is not None, r.group_id or 0, r.label is not None, r.label or "", r.id) for r in rows]
+    assert keys == sorted(keys)
