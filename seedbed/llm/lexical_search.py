@@ -5,7 +5,8 @@ impact of each term (higher the more often it occurs, lower in long documents),
 item's how often it names a term, and both take the square root of the term's weight.
 The search follows LEMP:
 
-1. Document vectors, cut down to terms that items name, are stored in order of norm.
+1. Document vectors, cut down to terms that items name, are dealt over many files, each in
+   order of norm. Every task so gets its share of the longest ones, which take most work.
 2. The longest vectors are searched first. The k-th best score of each item among them
    is a lower bound for its final k-th best.
 3. By the Cauchy-Schwarz inequality a vector scores at most the product of both norms.
@@ -32,6 +33,7 @@ from seedbed.llm.storage import stored
 
 LENGTH_SHARE = 75  # how much of a term's damping depends on the document's length, in percent
 BUCKET = 512
+FILE_DOCUMENTS = 50_000
 FOCUS = 8
 FIRST_SHARE = 0.02
 ITEMS_AT_ONCE = 1000
@@ -111,7 +113,7 @@ def entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def by_norm(counted: DataFrame, corpus: Corpus) -> DataFrame:
-    """The counted documents with the norm of their vectors, stored from the longest vector to the shortest."""
+    """The counted documents with the norm of their vectors, stored in files that each go from long vectors to short ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, term, count = entries(batch)
@@ -120,8 +122,8 @@ def by_norm(counted: DataFrame, corpus: Corpus) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(norm)], [*batch.schema.names, "norm"])
 
     rows = counted.mapInArrow(run, "doc_id long, n_terms long, terms array<int>, counts array<int>, norm double").filter("norm > 0")
-    order = [F.desc("norm"), "doc_id"]
-    return stored(rows.repartitionByRange(*order).sortWithinPartitions(*order), "by-norm")
+    files = max(counted.sparkSession.sparkContext.defaultParallelism, -(-corpus.documents // FILE_DOCUMENTS))
+    return stored(rows.repartition(files, "doc_id").sortWithinPartitions(F.desc("norm"), "doc_id"), "by-norm")
 
 
 @dataclass

@@ -7,7 +7,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from seedbed.llm import lexical_search
 
@@ -49,6 +52,16 @@ def test_best_documents(spark, monkeypatch, bucket):
     assert {tuple(r) for r in found.collect()} == plain_search(docs, named, 10)
 
 
+def test_long_vectors_are_dealt_over_files(spark):
+    # The longest vectors of all take most of the search, so no file may hold them alone.
+    docs = spark.createDataFrame([(i, "kan " * (1 + i % 50)) for i in range(2000)], "doc_id long, text string")
+    counted = lexical_search.term_counts(docs, pa.array(["kan"], pa.large_string()))
+    vectors = lexical_search.by_norm(counted, lexical_search.Corpus(2000, 51000, np.array([1000])))
+    longest = vectors.withColumn("file", F.input_file_name()).orderBy(F.desc("norm")).limit(100)
+    most = longest.groupBy("file").count().agg(F.max("count")).first()[0]
+    assert vectors.count() == 2000 and most <= 60
+
+
 def test_empty_tables(spark, no_texts):
     items = spark.createDataFrame([(1, "one")], "item_id long, text string")
     assert lexical_search.search(no_texts, items).count() == 0
