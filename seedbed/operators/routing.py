@@ -79,10 +79,13 @@ WHERE NOT (e.skip AND coalesce(r.user_id = e.actor, false))
 
 
 def notification_rows(routed: DataFrame, orders: DataFrame) -> DataFrame:
-    """Outbox rows for routed order events: recipient, type, title, message, entity, site."""
+    """Outbox rows for routed order events: recipient, type, title, message, entity, site.
+
+    Every order has many routed rows. They look their order up in a hash table, so they need no sorting.
+    """
     o = orders.select(F.col("id").alias("order_id"), "order_number", "location_id",
                       F.coalesce("sold_at", "created_at").alias("event_at"))
-    return (routed.join(o, "order_id")
+    return (routed.join(o.hint("shuffle_hash"), "order_id")
             .select(F.col("user_id").alias("recipient_user_id"), F.col("event").alias("type"),
                     F.when(F.col("event") == "order_sold", F.lit("Order sold")).otherwise(F.lit("New order"))
                     .alias("title"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from seedbed.functions.joins import small
 from seedbed.functions.text import fold, fold_eq
 from seedbed.operators.quality import blank, strip
+from seedbed.session import materialize
 from seedbed.sources.schemas import DEFAULTS, schema_of
 
 # Columns an inserted row must carry, per table.
@@ -268,6 +269,20 @@ def activity_feed(audit: DataFrame, staff: DataFrame, k: int = 30) -> DataFrame:
                     "description"))
 
 
+def first_days(notices: DataFrame, k: int) -> DataFrame:
+    """The notices of those days that hold each recipient's first k, unread first, then newest; with the full unread count."""
+    days = materialize(notices.where(F.col("recipient_user_id").isNotNull())
+                       .groupBy("recipient_user_id", F.col("is_read").alias("_read"), F.to_date("created_at").alias("_day"))
+                       .agg(F.count("*").alias("_notices")), "inbox-days")
+    recipient = Window.partitionBy("recipient_user_id")
+    earlier = recipient.orderBy(F.col("_read").asc(), F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    first = (days.withColumn("unread_count", F.coalesce(F.sum(F.when(~F.col("_read"), F.col("_notices"))).over(recipient), F.lit(0)))
+             .withColumn("_earlier", F.coalesce(F.sum("_notices").over(earlier), F.lit(0))).where(F.col("_earlier") < k)
+             .select(F.col("recipient_user_id").alias("_recipient"), "_read", "_day", "unread_count"))
+    return notices.join(small(first), (F.col("recipient_user_id") == F.col("_recipient")) & F.col("is_read").eqNullSafe(F.col("_read"))
+                        & F.to_date("created_at").eqNullSafe(F.col("_day"))).drop("_recipient", "_read", "_day")
+
+
 def notification_inbox(notifications: DataFrame, k: int = 12, unread_only: bool = False) -> DataFrame:
     """Per recipient: unread first, then newest, ranks 1..k (k in 1..50), and the full unread count."""
     if not 1 <= k <= 50:
@@ -275,10 +290,8 @@ def notification_inbox(notifications: DataFrame, k: int = 12, unread_only: bool
     n = notifications.where(~F.col("is_read")) if unread_only else notifications
     w = Window.partitionBy("recipient_user_id").orderBy(F.col("is_read").asc(), F.desc("created_at"),
                                                         F.desc("entity_id"), "type")
-    unread = n.groupBy("recipient_user_id").agg(F.count_if(~F.col("is_read")).alias("unread_count"))
-    top = n.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return top.join(unread, "recipient_user_id").select("recipient_user_id", "rank", "type", "title", "message",
-                                                        "entity_id", "is_read", "created_at", "unread_count")
+    return (first_days(n, k).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("recipient_user_id", "rank", "type", "title", "message", "entity_id", "is_read", "created_at", "unread_count"))
 
 
 def transfer_register(history: DataFrame, journal: DataFrame, batches: DataFrame, varieties: DataFrame,

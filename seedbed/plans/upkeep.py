@@ -38,8 +38,8 @@ def activity_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def notification_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbox of every recipient of routed order notifications."""
     t = load_tables(spark, data_dir)
-    routed = routing.route_notifications(t.nursery_orders, t.staff)
-    return upkeep.notification_inbox(routing.notification_rows(routed, t.nursery_orders))
+    orders = t.nursery_orders.repartition("id")  # before the fan-out, which then stays where its orders are
+    return upkeep.notification_inbox(routing.notification_rows(routing.route_notifications(orders, t.staff), orders))
 
 
 def transfer_register(spark: SparkSession, data_dir: str) -> DataFrame:

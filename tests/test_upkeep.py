@@ -88,6 +88,21 @@ def test_inbox_unread_first(spark):
     assert got == [(1, "c", 2), (2, "a", 2)]
 
 
+def test_inbox_sorts_only_the_days_it_shows(spark):
+    # Made-up notices: 40 days with 5 each, every third one read, some without a state or a time.
+    rows = [(u, "a", (None, True, False)[i % 3] if i % 50 == 0 else i % 3 == 0, None if i % 67 == 0 else T0 + dt.timedelta(days=i // 5, minutes=i % 2), i)
+            for u in (1, 2) for i in range(200)]
+    n = spark.createDataFrame(rows + [(None, "a", False, T0, 1)], "recipient_user_id bigint, type string, is_read boolean, created_at timestamp_ntz, "
+                              "entity_id bigint").withColumn("title", F.lit("t")).withColumn("message", F.lit("m"))
+    place = lambda r: (r[2] is not None, bool(r[2]), r[3] is None, -(r[3] or T0).timestamp(), -r[4])
+    for k in (1, 12, 50):
+        want = [(u, i + 1, r[4], sum(x[2] is False for x in rows if x[0] == u)) for u in (1, 2)
+                for i, r in enumerate(sorted((r for r in rows if r[0] == u), key=place)[:k])]
+        got = upkeep.notification_inbox(n, k).orderBy("recipient_user_id", "rank").collect()
+        assert [(r.recipient_user_id, r["rank"], r.entity_id, r.unread_count) for r in got] == want
+        assert 2 * k <= upkeep.first_days(n, k).count() < 2 * (k + 5)
+
+
 def test_backfill_transfer_status_from_flags(spark):
     cols = ("id bigint, transfer_code string, transfer_type string, transfer_date timestamp_ntz, note string, "
             "notes string, status string, sender_confirmed boolean, sender_confirmed_by bigint, "
