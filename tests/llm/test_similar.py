@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from seedbed.llm import pivot_search, similar_vectors
+from seedbed.llm import similar_texts as module
 from seedbed.llm.components import connected_components
 from seedbed.llm.repeated_passages import remove_repeated_passages
 from seedbed.llm.similar_texts import similar_texts
@@ -43,6 +44,24 @@ def test_similar_texts(texts, no_texts):
     assert similar_texts(no_texts).count() == 0
 
 
+def test_large_families_are_sent_few_times(spark, monkeypatch):
+    # Variants of one text: alike enough to be compared, but many do not link.
+    draw, sent = np.random.default_rng(6), []
+    rows = []
+    for i in range(700):
+        words = [f"w{j}" for j in range(100)]
+        for j in draw.integers(0, 100, 3):
+            words[j] = f"x{i}"
+        rows.append((i, " ".join(words)))
+    compare = module._compare
+    monkeypatch.setattr(module, "_compare", lambda cells: sent.append(cells.count()) or compare(cells))
+    sets = {i: {tuple(t.split()[j:j + 5]) for j in range(96)} for i, t in rows}
+    got = {r.doc_id: r.component_id for r in similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    common = lambda a, b: len(sets[a] & sets[b])
+    assert got == smallest_reached(list(sets), lambda a, b: 180 * common(a, b) >= 80 * (len(sets[a]) + len(sets[b])))
+    assert 700 <= sum(sent) <= 1.5 * 700
+
+
 def test_repeated_passages(texts, no_texts):
     seen, want = {}, {}
     for r in sorted(texts.collect(), key=lambda r: r.doc_id):
